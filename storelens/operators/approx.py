@@ -1,7 +1,7 @@
 """Approximate measures that stay cheap on the full history.
 
-HyperLogLog++ (`approx_count_distinct`) and the Greenwald-Khanna sketch (`percentile_approx`)
-keep a fixed-size buffer per group and merge across tasks, so neither needs the full set of
+A HyperLogLog sketch (`hll_sketch_agg`) and the Greenwald-Khanna sketch (`percentile_approx`)
+keep a bounded buffer per group and merge across tasks, so neither needs the full set of
 values of a group in one place.
 """
 
@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 from storelens.functions.periods import period_start
 from storelens.functions.tags import channel_group_from_raw
 from storelens.plans.facts import pageviews_per_session
+from storelens.plans.ordering import sorted_small
 
-# Relative standard deviation of the distinct-visitor sketch: 1%, so 5% is five deviations.
-VISITOR_RSD = 0.01
+# log2 of the HyperLogLog register count: 2^14 registers give a relative standard error of
+# about 0.8%, so a 5% error bound sits more than six deviations out.
+VISITOR_LG_K = 14
 # Rank accuracy of the quantile sketch: the rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_monthly_visitors(sessions: DataFrame, grain: str = "month", rsd: float = VISITOR_RSD) -> DataFrame:
+def approx_monthly_visitors(sessions: DataFrame, grain: str = "month", lg_k: int = VISITOR_LG_K) -> DataFrame:
     """Exact sessions and approximate distinct visitors per period of session start."""
     return (
         sessions.select(period_start("created_at", grain).alias(grain), "user_id")
         .groupBy(grain)
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.approx_count_distinct("user_id", rsd).cast("long").alias("visitors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("visitors"),
         )
-        .orderBy(grain)
+        .transform(sorted_small, grain)
     )
 
 
@@ -54,5 +56,5 @@ def approx_pageview_depth_quantiles(
             F.col("q")[2].cast("long").alias("p99"),
             F.col("max").cast("long").alias("max"),
         )
-        .orderBy("channel_group")
+        .transform(sorted_small, "channel_group")
     )

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.numeric import MONEY_TYPE, ratio, rounded_money_ratio
+from storelens.functions.numeric import rounded_money_ratio
 from storelens.functions.periods import period_start
 from storelens.functions.tags import (
     CHANNEL_DEFAULT,
@@ -24,6 +24,7 @@ from storelens.functions.tags import (
     fill_missing,
 )
 from storelens.plans.facts import scorecard, session_fact
+from storelens.plans.ordering import sorted_small
 
 
 def _channel(mapping: Mapping[str, str], default: str):
@@ -57,8 +58,17 @@ def channel_summary(
     default: str = CHANNEL_DEFAULT,
 ) -> DataFrame:
     """The channel scorecard: sessions, orders, revenue, conversion_rate, revenue_per_session."""
-    out = scorecard(channel_fact(sessions, orders, by, mapping, default), [by])
-    return out.orderBy(F.desc("sessions"), F.asc(by))
+    return _summary(sessions, orders, by, mapping, default).transform(sorted_small, F.desc("sessions"), F.asc(by))
+
+
+def _summary(
+    sessions: DataFrame,
+    orders: DataFrame,
+    by: str = "channel_group",
+    mapping: Mapping[str, str] = CHANNEL_MAPPING,
+    default: str = CHANNEL_DEFAULT,
+) -> DataFrame:
+    return scorecard(channel_fact(sessions, orders, by, mapping, default), [by])
 
 
 def channel_traffic(sessions: DataFrame, by: str = "channel_group") -> DataFrame:
@@ -68,35 +78,35 @@ def channel_traffic(sessions: DataFrame, by: str = "channel_group") -> DataFrame
         sessions.select(key)
         .groupBy(by)
         .agg(F.count(F.lit(1)).alias("sessions"))
-        .orderBy(F.desc("sessions"), F.asc(by))
+        .transform(sorted_small, F.desc("sessions"), F.asc(by))
     )
 
 
 def channel_orders(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Orders placed by each channel group's sessions, 0 where none, most first."""
-    return channel_summary(sessions, orders, by).select(by, "orders").orderBy(F.desc("orders"), F.asc(by))
+    return _summary(sessions, orders, by).select(by, "orders").transform(sorted_small, F.desc("orders"), F.asc(by))
 
 
 def channel_revenue(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Revenue of each channel group's orders, 0 where none, largest first."""
-    return channel_summary(sessions, orders, by).select(by, "revenue").orderBy(F.desc("revenue"), F.asc(by))
+    return _summary(sessions, orders, by).select(by, "revenue").transform(sorted_small, F.desc("revenue"), F.asc(by))
 
 
 def channel_conversion(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Orders per session for each channel group, unrounded, highest first."""
     return (
-        channel_summary(sessions, orders, by)
+        _summary(sessions, orders, by)
         .select(by, "orders", "sessions", "conversion_rate")
-        .orderBy(F.desc("conversion_rate"), F.asc(by))
+        .transform(sorted_small, F.desc("conversion_rate"), F.asc(by))
     )
 
 
 def channel_revenue_per_session(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Revenue and revenue per session of each channel group, most efficient first."""
     return (
-        channel_summary(sessions, orders, by)
+        _summary(sessions, orders, by)
         .select(by, "revenue", "revenue_per_session")
-        .orderBy(F.desc("revenue_per_session"), F.asc(by))
+        .transform(sorted_small, F.desc("revenue_per_session"), F.asc(by))
     )
 
 
@@ -106,7 +116,7 @@ def channel_leaders(sessions: DataFrame, orders: DataFrame, by: str = "channel_g
     A channel without orders has revenue 0. Ties go to the name first in byte order; both are
     NULL when there are no sessions.
     """
-    summary = channel_summary(sessions, orders, by)
+    summary = _summary(sessions, orders, by)
     return summary.agg(
         F.min_by(F.col(by), F.struct(-F.col("sessions"), F.col(by))).alias("top_traffic_channel"),
         F.min_by(F.col(by), F.struct(-F.col("revenue_per_session"), F.col(by))).alias("top_value_channel"),
@@ -118,16 +128,16 @@ def channel_revenue_share(sessions: DataFrame, orders: DataFrame, by: str = "cha
 
     Shares are rounded one by one and need not add up to 1; NULL when total revenue is 0.
     """
-    summary = channel_summary(sessions, orders, by).select(by, "revenue")
+    summary = _summary(sessions, orders, by).select(by, "revenue")
     total = F.sum("revenue").over(Window.partitionBy())
     return summary.select(
         by, "revenue", rounded_money_ratio(F.col("revenue"), total, 2).alias("revenue_share")
-    ).orderBy(F.desc("revenue_share"), F.desc("revenue"), F.asc(by))
+    ).transform(sorted_small, F.desc("revenue_share"), F.desc("revenue"), F.asc(by))
 
 
 def channel_underperformance(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Sum of ascending ranks on sessions, conversion and revenue per session; weakest first."""
-    summary = channel_summary(sessions, orders, by)
+    summary = _summary(sessions, orders, by)
 
     def rank_of(c: str):
         return F.rank().over(Window.orderBy(F.asc_nulls_first(c)))
@@ -141,7 +151,7 @@ def channel_underperformance(sessions: DataFrame, orders: DataFrame, by: str = "
         .cast("long")
         .alias("underperformance_score"),
     )
-    return scored.orderBy(F.asc("underperformance_score"), F.asc(by))
+    return scored.transform(sorted_small, F.asc("underperformance_score"), F.asc(by))
 
 
 def campaign_scorecard(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -154,7 +164,7 @@ def campaign_scorecard(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
     keys = ["utm_source", "utm_campaign", "utm_content"]
     fact = session_fact(narrow, orders, keep=keys)
-    return scorecard(fact, keys).orderBy(F.desc("sessions"), *keys)
+    return scorecard(fact, keys).transform(sorted_small, F.desc("sessions"), *keys)
 
 
 def monthly_channel_scorecard(sessions: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
@@ -165,13 +175,13 @@ def monthly_channel_scorecard(sessions: DataFrame, orders: DataFrame, grain: str
         _channel(CHANNEL_MAPPING, CHANNEL_DEFAULT).alias("channel_group"),
     )
     fact = session_fact(narrow, orders, keep=[grain, "channel_group"])
-    return scorecard(fact, [grain, "channel_group"]).orderBy(grain, "channel_group")
+    return scorecard(fact, [grain, "channel_group"]).transform(sorted_small, grain, "channel_group")
 
 
 def device_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The scorecard per device type; a missing device is its own group."""
     fact = session_fact(sessions.select("website_session_id", "device_type"), orders, keep=["device_type"])
-    return scorecard(fact, ["device_type"]).orderBy(F.desc("sessions"), F.asc_nulls_last("device_type"))
+    return scorecard(fact, ["device_type"]).transform(sorted_small, F.desc("sessions"), F.asc_nulls_last("device_type"))
 
 
 def repeat_session_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -179,7 +189,7 @@ def repeat_session_conversion(sessions: DataFrame, orders: DataFrame) -> DataFra
     fact = session_fact(
         sessions.select("website_session_id", "is_repeat_session"), orders, keep=["is_repeat_session"]
     )
-    return scorecard(fact, ["is_repeat_session"]).orderBy("is_repeat_session")
+    return scorecard(fact, ["is_repeat_session"]).transform(sorted_small, "is_repeat_session")
 
 
 # Reference SQL (DuckDB) over the raw tables, written join-then-count-distinct so that it checks

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import ratio
 from storelens.functions.periods import months_between_periods, period_start
+from storelens.plans.ordering import sorted_small
 
 
 def user_cohort_retention(sessions: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def user_cohort_retention(sessions: DataFrame) -> DataFrame:
             "active_users",
             ratio("active_users", "cohort_users").alias("retention_rate"),
         )
-        .orderBy("cohort_month", "months_since")
+        .transform(sorted_small, "cohort_month", "months_since")
     )
 
 

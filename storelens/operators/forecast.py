@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import MONEY_TYPE
 from storelens.functions.periods import months_between_periods, period_start
+from storelens.plans.ordering import sorted_small
 
 # Months ahead to forecast, and how many recent complete months the trend line is fitted on.
 DEFAULT_HORIZON = 6
@@ -98,4 +99,4 @@ def monthly_revenue_forecast(
         "forecast",
         F.when(F.col("forecast").isNotNull(), F.col("forecast") - _Z95 * F.col("rmse")).alias("lower"),
         F.when(F.col("forecast").isNotNull(), F.col("forecast") + _Z95 * F.col("rmse")).alias("upper"),
-    ).orderBy("month", "kind")
+    ).transform(sorted_small, "month", "kind")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import MONEY_TYPE, ratio, rounded_money_ratio
 from storelens.functions.periods import period_start
+from storelens.plans.ordering import sorted_small
 
 
 def _per_product(items: DataFrame, with_cost: bool = False) -> DataFrame:
@@ -33,8 +34,8 @@ def _with_names(per_product: DataFrame, products: DataFrame) -> DataFrame:
 def product_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders and item revenue per sold product; unknown products keep a NULL name."""
     out = _with_names(_per_product(items), products)
-    return out.select("product_id", "product_name", "orders_with_product", "product_revenue").orderBy(
-        F.desc("product_revenue"), "product_id"
+    return out.select("product_id", "product_name", "orders_with_product", "product_revenue").transform(
+        sorted_small, F.desc("product_revenue"), "product_id"
     )
 
 
@@ -43,7 +44,7 @@ def product_revenue_per_order(items: DataFrame, products: DataFrame) -> DataFram
     out = product_revenue(items, products)
     return out.withColumn(
         "revenue_per_order_with_product", ratio("product_revenue", "orders_with_product")
-    ).orderBy(F.desc("revenue_per_order_with_product"), "product_id")
+    ).transform(sorted_small, F.desc("revenue_per_order_with_product"), "product_id")
 
 
 def product_mix_trend(orders: DataFrame, items: DataFrame, grain: str = "month") -> DataFrame:
@@ -59,7 +60,7 @@ def product_mix_trend(orders: DataFrame, items: DataFrame, grain: str = "month")
     return (
         per_product.withColumn("total_revenue", total)
         .withColumn("revenue_share", rounded_money_ratio("product_revenue", "total_revenue", 2))
-        .orderBy(grain, F.desc_nulls_last("revenue_share"), "product_id")
+        .transform(sorted_small, grain, F.desc_nulls_last("revenue_share"), "product_id")
     )
 
 
@@ -77,8 +78,8 @@ def product_margin(items: DataFrame, products: DataFrame, cost: str = "cogs_usd"
         "revenue",
         (F.col("revenue") - F.col("cost")).cast(MONEY_TYPE).alias("gross_profit"),
     )
-    return out.withColumn("margin_rate", rounded_money_ratio("gross_profit", "revenue", 4)).orderBy(
-        F.desc("orders_with_product"), "product_id"
+    return out.withColumn("margin_rate", rounded_money_ratio("gross_profit", "revenue", 4)).transform(
+        sorted_small, F.desc("orders_with_product"), "product_id"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.tags import SOURCE_DEFAULT, TAG_DEFAULT, UTM_COLUMNS, channel_group_from_raw, fill_missing
+from storelens.plans.ordering import sorted_small
 
 TAG_AND_DEVICE_COLUMNS: tuple[str, ...] = (*UTM_COLUMNS, "device_type")
 
@@ -48,7 +49,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"), "column_name", "data_type", "row_count", "non_null", "position"
             )
         )
-    return _union(frames).orderBy("table_name", "position").drop("position")
+    return _union(frames).transform(sorted_small, "table_name", "position").drop("position")
 
 
 def time_span(tables: Mapping[str, DataFrame], col: str = "created_at") -> DataFrame:
@@ -77,7 +78,7 @@ def distinct_values(df: DataFrame, cols: Sequence[str] = TAG_AND_DEVICE_COLUMNS)
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], list(cols), "column_name", "value"
     )
-    return long.distinct().orderBy("column_name", F.asc_nulls_first("value"))
+    return long.distinct().transform(sorted_small, "column_name", F.asc_nulls_first("value"))
 
 
 def null_counts(sessions: DataFrame, cols: Sequence[str] = UTM_COLUMNS) -> DataFrame:
@@ -94,7 +95,7 @@ def null_counts(sessions: DataFrame, cols: Sequence[str] = UTM_COLUMNS) -> DataF
         parts.getItem(1).alias("column_name"),
         parts.getItem(0).alias("stage"),
         F.col("null_count").cast("long").alias("null_count"),
-    ).orderBy("column_name", F.desc("stage"))
+    ).transform(sorted_small, "column_name", F.desc("stage"))
 
 
 def value_counts(df: DataFrame, col: str | None = None) -> DataFrame:
@@ -107,7 +108,7 @@ def value_counts(df: DataFrame, col: str | None = None) -> DataFrame:
         col = "channel_group"
     else:
         keyed = df.select(col).where(F.col(col).isNotNull())
-    return keyed.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.desc("row_count"), col)
+    return keyed.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).transform(sorted_small, F.desc("row_count"), col)
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Ordering of small, domain-bounded results.
+
+A global `orderBy` samples its input to pick range boundaries (an extra job) and shuffles
+again. Results whose row count is bounded by a small domain — channel groups, calendar
+periods, products, devices — are instead gathered into one partition and sorted there. The
+gather only ever sees the final aggregate rows (groups times map tasks before merging), so it
+stays small however large the input grows. Per-session or per-URL results never use it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def sorted_small(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """`df` sorted by `cols` in a single partition; only for domain-bounded results."""
+    return df.coalesce(1).sortWithinPartitions(*cols)
