@@ -33,7 +33,9 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str] = ("created_at",), fmt:
     out = {}
     for c in cols:
         text = F.col(c).cast("string")
-        parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+        # Parsed straight to a timestamp without zone, so no session time zone can shift it.
+        # Under ANSI mode a bad value already raises here; otherwise the check below does.
+        parsed = F.to_timestamp_ntz(text, F.lit(fmt))
         bad = text.isNotNull() & parsed.isNull()
         out[c] = F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {c}: "), text))).otherwise(parsed).cast(
             "timestamp_ntz"
@@ -41,6 +43,32 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str] = ("created_at",), fmt:
     return df.withColumns(out)
 
 
+def timestamp_parse_report(
+    tables: Mapping[str, DataFrame], col: str = "created_at", reference: str | None = None, fmt: str = TIMESTAMP_FORMAT
+) -> DataFrame:
+    """Parse text column `col` of each table; report table_name, rows, mismatches, first_at, last_at.
+
+    mismatches counts rows whose parsed value differs from the `reference` column (0 without
+    one); first_at and last_at are the earliest and latest parsed values.
+    """
+    frames = []
+    for name, df in tables.items():
+        parsed = parse_timestamps(df, [col], fmt)
+        differs = ~F.col(col).eqNullSafe(F.col(reference)) if reference else F.lit(False)
+        frames.append(
+            parsed.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(differs).alias("mismatches"),
+                F.min(col).alias("first_at"),
+                F.max(col).alias("last_at"),
+            ).select(F.lit(name).alias("table_name"), "rows", "mismatches", "first_at", "last_at")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def fill_utm_defaults(
     sessions: DataFrame,
     source_default: str = SOURCE_DEFAULT,

@@ -23,6 +23,9 @@ from storelens.operators import (
     trends,
     validation,
 )
+from storelens.plans import load_job
+from storelens.session import new_work_folder
+from storelens.sources import publish
 from storelens.sources.tables import read_shop_tables, read_table
 
 
@@ -302,3 +305,19 @@ def early_vs_late_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_conversion_trend(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+# Loading and publishing. Output goes to a new folder under the session's shared folder
+# (spark.checkpoint.dir), so every run writes its own copy.
+
+
+def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole load job; returns table_name, row_count of the published tables."""
+    target = new_work_folder(spark, "shop-load")
+    return load_job.load_shop_tables(read_shop_tables(spark, folder), target).tables
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish cleaned tables to a new folder; returns table_name, row_count read back."""
+    target = new_work_folder(spark, "shop-publish")
+    return publish.publish_tables(load_job.cleaned_tables(read_shop_tables(spark, folder)), target)
