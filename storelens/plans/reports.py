@@ -26,7 +26,11 @@ from storelens.operators import (
 from storelens.plans import load_job
 from storelens.session import new_work_folder
 from storelens.sources import publish
+from storelens.sources.schemas import SHOP_TABLES
 from storelens.sources.tables import read_shop_tables, read_table
+from storelens.streaming import pageviews as pageview_streams
+from storelens.streaming import scorecard as scorecard_streams
+from storelens.streaming.common import read_stream
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -321,3 +325,42 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish cleaned tables to a new folder; returns table_name, row_count read back."""
     target = new_work_folder(spark, "shop-publish")
     return publish.publish_tables(load_job.cleaned_tables(read_shop_tables(spark, folder)), target)
+
+
+# Streaming jobs. The table's Parquet file in the folder is read as a file stream; each run
+# keeps its checkpoint and result tables in a new folder under the shared folder, and returns
+# the result once all available input has been processed.
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema, _ = SHOP_TABLES[name]
+    return read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+
+
+def ingest_pageview_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "pageview-ingest")
+    return pageview_streams.run_ingest(
+        _stream(spark, folder, "website_pageviews"), f"{work}/pageviews", f"{work}/checkpoint"
+    )
+
+
+def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "daily-traffic")
+    return pageview_streams.run_daily_traffic(
+        _stream(spark, folder, "website_pageviews"), f"{work}/counts", f"{work}/checkpoint"
+    )
+
+
+def streaming_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "funnel")
+    return pageview_streams.run_funnel(_stream(spark, folder, "website_pageviews"), f"{work}/steps", f"{work}/checkpoint")
+
+
+def streaming_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "channel-scorecard")
+    return scorecard_streams.run_channel_scorecard(
+        _stream(spark, folder, "website_sessions"),
+        _stream(spark, folder, "store_orders"),
+        _stream(spark, folder, "website_sessions"),
+        work,
+    )
