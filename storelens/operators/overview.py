@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import MONEY_TYPE, ratio
@@ -31,11 +31,10 @@ def executive_kpis(sessions: DataFrame, orders: DataFrame, items: DataFrame) ->
     )
 
 
-def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Register DataFrames as temporary views under their names, for ad hoc `spark.sql`."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    del spark
 
 
 EXECUTIVE_KPIS_SQL = """

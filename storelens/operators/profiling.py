@@ -105,10 +105,11 @@ def value_counts(df: DataFrame, col: str | None = None) -> DataFrame:
     """
     if col is None:
         keyed = df.select(channel_group_from_raw().alias("channel_group"))
-        col = "channel_group"
-    else:
-        keyed = df.select(col).where(F.col(col).isNotNull())
-    return keyed.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).transform(sorted_small, F.desc("row_count"), col)
+        counts = keyed.groupBy("channel_group").agg(F.count(F.lit(1)).alias("row_count"))
+        return counts.transform(sorted_small, F.desc("row_count"), "channel_group")
+    keyed = df.select(col).where(F.col(col).isNotNull())
+    # Any column's domain may be large, so its frequency table keeps a distributed sort.
+    return keyed.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.desc("row_count"), col)
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:

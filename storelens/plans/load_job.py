@@ -11,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storelens.operators.cleaning import clean_sessions
 from storelens.operators.validation import check_foreign_keys, check_primary_keys
-from storelens.sources.publish import publish_tables
+from storelens.sources.publish import publish_tables, run_concurrently
 from storelens.sources.tables import ShopTables
 
 
@@ -37,23 +38,41 @@ def cleaned_tables(raw: ShopTables) -> dict[str, DataFrame]:
 def load_shop_tables(raw: ShopTables, target: str) -> LoadResult:
     """Clean, check and publish the six tables under `target`; checks go to `<target>/quality`."""
     quality = f"{target.rstrip('/')}/quality"
-    publish_tables(
-        {
-            "primary_keys": check_primary_keys(raw.as_dict()),
-            "foreign_keys": check_foreign_keys(raw.as_dict()),
-        },
-        quality,
-        drop=(),
-    )
     spark = raw.website_sessions.sparkSession
-    report = publish_tables(cleaned_tables(raw), target)
+    run_concurrently(
+        [
+            lambda: publish_tables(
+                {
+                    "primary_keys": check_primary_keys(raw.as_dict()),
+                    "foreign_keys": check_foreign_keys(raw.as_dict()),
+                },
+                quality,
+                drop=(),
+            ),
+            lambda: publish_tables(cleaned_tables(raw), target),
+        ],
+        max_workers=2,
+    )
     return LoadResult(
-        tables=report,
+        tables=_read_back(spark, target, list(raw.as_dict())),
         primary_keys=spark.read.parquet(f"{quality}/primary_keys"),
         foreign_keys=spark.read.parquet(f"{quality}/foreign_keys"),
     )
 
 
+def _read_back(spark, target: str, names: list[str]) -> DataFrame:
+    frames = [
+        spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in names
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 # Reference SQL: the published tables hold exactly the rows read, repeats included.
 PUBLISHED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"

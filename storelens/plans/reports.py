@@ -123,6 +123,16 @@ def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_dropoff(pv)
 
 
+def landing_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    (pv,) = _t(spark, folder, "website_pageviews")
+    return funnels.landing_page_funnel(pv)
+
+
+def landing_page_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
+    (pv,) = _t(spark, folder, "website_pageviews")
+    return funnels.landing_page_bounce_rate(pv)
+
+
 def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_by_channel(*_t(spark, folder, "website_sessions", "website_pageviews"))
 

@@ -7,13 +7,28 @@ back, so its row counts describe what was stored rather than what was meant to b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HELPER_COLUMNS: tuple[str, ...] = ("month",)
+# Tables written at the same time. Each write is its own Spark job; running a few together
+# keeps the cluster busy when a table is too small to fill it on its own.
+DEFAULT_CONCURRENT_WRITES = 4
+
+
+def run_concurrently(actions: Sequence[Callable[[], None]], max_workers: int = DEFAULT_CONCURRENT_WRITES) -> None:
+    """Run independent Spark actions from a few driver threads; re-raise the first failure."""
+    if max_workers <= 1 or len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
 
 
 def _report(frames: Sequence[DataFrame]) -> DataFrame:
@@ -31,6 +46,7 @@ def publish_tables(
     fmt: str = "parquet",
     catalog: bool = False,
     partition_by: Mapping[str, Sequence[str]] | None = None,
+    concurrent_writes: int = DEFAULT_CONCURRENT_WRITES,
 ) -> DataFrame:
     """Write each table, replacing what was there, and return table_name, row_count read back.
 
@@ -39,24 +55,24 @@ def publish_tables(
     Helper columns in `drop` are removed if present. `partition_by` optionally names partition
     columns per table, so later scans can prune by them.
     """
-    spark: SparkSession | None = None
-    frames = []
-    for name, df in tables.items():
-        spark = df.sparkSession
+    if not tables:
+        raise ValueError("no tables to publish")
+    spark: SparkSession = next(iter(tables.values())).sparkSession
+
+    def write(name: str, df: DataFrame) -> Callable[[], None]:
         out = df.drop(*[c for c in drop if c in df.columns])
         writer = out.write.mode("overwrite").format(fmt)
         if partition_by and partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         if catalog:
-            full = f"{target}.{name}"
-            writer.saveAsTable(full)
-            frames.append(_count(spark.table(full), name))
-        else:
-            path = f"{target.rstrip('/')}/{name}"
-            writer.save(path)
-            frames.append(_count(spark.read.format(fmt).load(path), name))
-    if spark is None:
-        raise ValueError("no tables to publish")
+            return lambda: writer.saveAsTable(f"{target}.{name}")
+        return lambda: writer.save(f"{target.rstrip('/')}/{name}")
+
+    run_concurrently([write(name, df) for name, df in tables.items()], concurrent_writes)
+    if catalog:
+        frames = [_count(spark.table(f"{target}.{name}"), name) for name in tables]
+    else:
+        frames = [_count(spark.read.format(fmt).load(f"{target.rstrip('/')}/{name}"), name) for name in tables]
     return _report(frames)
 
 

@@ -211,3 +211,14 @@ def test_clean_sessions_keeps_text_and_adds_channel(shop):
     assert got[2] == ("direct", "none", "direct", JAN)
     assert got[6] == ("newsletter", "none", "other", JUN)
     assert got[7] == ("direct", "none", "direct", JUL)
+
+
+def test_landing_page_funnel_and_bounces(shop):
+    got = by_key(funnels.landing_page_funnel(shop.website_pageviews))
+    assert got == {
+        "/home": ("/home", 4, 3, 2, 2, 3),
+        "/promo": ("/promo", 2, 1, 1, 1, 1),
+        "/products": ("/products", 1, 1, 0, 0, 1),
+    }
+    got = by_key(funnels.landing_page_bounce_rate(shop.website_pageviews))
+    assert got == {"/home": ("/home", 4, 0, 0.0), "/promo": ("/promo", 2, 1, 0.5), "/products": ("/products", 1, 0, 0.0)}
