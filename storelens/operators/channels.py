@@ -110,16 +110,26 @@ def channel_revenue_per_session(sessions: DataFrame, orders: DataFrame, by: str
     )
 
 
-def channel_leaders(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
+def channel_leaders(
+    sessions: DataFrame, orders: DataFrame, by: str = "channel_group", as_written: bool = False
+) -> DataFrame:
     """One row: the channel with most sessions and the one with the best revenue per session.
 
     A channel without orders has revenue 0. Ties go to the name first in byte order; both are
-    NULL when there are no sessions.
+    NULL when there are no sessions. `as_written=True` reproduces the original report, where a
+    channel without orders had NULL revenue and, NULL sorting first in a descending order, was
+    named the most valuable.
     """
     summary = _summary(sessions, orders, by)
+    value = F.col("revenue_per_session")
+    if as_written:
+        value = F.when(F.col("orders") > 0, value)
+        value_key = F.struct(value.isNotNull(), -value, F.col(by))
+    else:
+        value_key = F.struct(-value, F.col(by))
     return summary.agg(
         F.min_by(F.col(by), F.struct(-F.col("sessions"), F.col(by))).alias("top_traffic_channel"),
-        F.min_by(F.col(by), F.struct(-F.col("revenue_per_session"), F.col(by))).alias("top_value_channel"),
+        F.min_by(F.col(by), value_key).alias("top_value_channel"),
     )
 
 
@@ -135,8 +145,14 @@ def channel_revenue_share(sessions: DataFrame, orders: DataFrame, by: str = "cha
     ).transform(sorted_small, F.desc("revenue_share"), F.desc("revenue"), F.asc(by))
 
 
-def channel_underperformance(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
-    """Sum of ascending ranks on sessions, conversion and revenue per session; weakest first."""
+def channel_underperformance(
+    sessions: DataFrame, orders: DataFrame, by: str = "channel_group", as_written: bool = False
+) -> DataFrame:
+    """Sum of ascending ranks on sessions, conversion and revenue per session; weakest first.
+
+    `as_written=True` keeps the scores but lists the highest score (the strongest channel)
+    first, as the original report did.
+    """
     summary = _summary(sessions, orders, by)
 
     def rank_of(c: str):
@@ -151,7 +167,8 @@ def channel_underperformance(sessions: DataFrame, orders: DataFrame, by: str = "
         .cast("long")
         .alias("underperformance_score"),
     )
-    return scored.transform(sorted_small, F.asc("underperformance_score"), F.asc(by))
+    order = F.desc("underperformance_score") if as_written else F.asc("underperformance_score")
+    return scored.transform(sorted_small, order, F.asc(by))
 
 
 def campaign_scorecard(sessions: DataFrame, orders: DataFrame) -> DataFrame:

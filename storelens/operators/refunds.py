@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import MONEY_TYPE, ratio, rounded_money_ratio, rounded_ratio
 from storelens.functions.periods import period_start
 from storelens.functions.tags import channel_group_from_raw
-from storelens.plans.facts import distinct_refunds, item_fact
+from storelens.plans.facts import distinct_refunds, item_fact, item_refund_rows
 from storelens.plans.ordering import sorted_small
 
 
-def refund_loss(items: DataFrame, refunds: DataFrame) -> DataFrame:
-    """One row: matched refunds, item revenue and the fraction lost to refunds (4 places)."""
-    fact = item_fact(items, refunds)
+def refund_loss(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
+    """One row: matched refunds, item revenue and the fraction lost to refunds (4 places).
+
+    `as_written=True` reproduces the original report, which matched items to the refund's own
+    id instead of the refunded item's id, so most refunds vanish from the total.
+    """
+    fact = item_refund_rows(items, refunds, "order_item_refund_id") if as_written else item_fact(items, refunds)
     totals = fact.agg(
         F.sum("refund_amount").cast(MONEY_TYPE).alias("total_refund_usd"),
         F.sum("price_usd").cast(MONEY_TYPE).alias("total_item_revenue_usd"),
@@ -31,9 +35,17 @@ def refund_loss(items: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
-def refund_amount_by_product(items: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Refunded against sold amount per product; NULL refund and rate when never refunded."""
-    per_product = item_fact(items, refunds).groupBy("product_id").agg(
+def _item_rows(items: DataFrame, refunds: DataFrame, as_written: bool, keep=()) -> DataFrame:
+    return item_refund_rows(items, refunds, keep=keep) if as_written else item_fact(items, refunds, keep=keep)
+
+
+def refund_amount_by_product(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
+    """Refunded against sold amount per product; NULL refund and rate when never refunded.
+
+    `as_written=True` joins items to raw refund rows, so an item refunded twice counts twice in
+    revenue, as the original report did.
+    """
+    per_product = _item_rows(items, refunds, as_written).groupBy("product_id").agg(
         F.sum("refund_amount").cast(MONEY_TYPE).alias("total_refund_usd"),
         F.sum("price_usd").cast(MONEY_TYPE).alias("total_revenue_usd"),
     )
@@ -42,9 +54,13 @@ def refund_amount_by_product(items: DataFrame, refunds: DataFrame) -> DataFrame:
     ).transform(sorted_small, F.desc_nulls_first("refund_rate"), "product_id")
 
 
-def refund_rate_by_product(items: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Share of sold items refunded at least once, per product, to 4 places."""
-    per_product = item_fact(items, refunds).groupBy("product_id").agg(
+def refund_rate_by_product(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
+    """Share of sold items refunded at least once, per product, to 4 places.
+
+    `as_written=True` counts joined rows, so an item refunded twice counts twice as sold and
+    twice as refunded, as the original report did.
+    """
+    per_product = _item_rows(items, refunds, as_written).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items_sold"),
         F.sum("is_refunded").cast("long").alias("items_refunded"),
     )
@@ -95,12 +111,14 @@ def net_revenue_trend(
     ).transform(sorted_small, grain)
 
 
-def _items_by_channel(sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+def _items_by_channel(
+    sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame, as_written: bool = False
+) -> DataFrame:
     """Per channel group: items sold, items refunded, gross item revenue and refunds.
 
     Items are reduced to one row per order before the order and session joins.
     """
-    per_order = item_fact(items, refunds).groupBy("order_id").agg(
+    per_order = _item_rows(items, refunds, as_written).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_sold"),
         F.sum("is_refunded").alias("items_refunded"),
         F.sum("price_usd").alias("gross_revenue"),
@@ -117,9 +135,15 @@ def _items_by_channel(sessions: DataFrame, orders: DataFrame, items: DataFrame,
     )
 
 
-def refund_rate_by_channel(sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Share of sold items refunded per channel group of the ordering session, unrounded."""
-    per_channel = _items_by_channel(sessions, orders, items, refunds)
+def refund_rate_by_channel(
+    sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame, as_written: bool = False
+) -> DataFrame:
+    """Share of sold items refunded per channel group of the ordering session, unrounded.
+
+    `as_written=True` counts item-refund rows as the original report did (see
+    `refund_rate_by_product`).
+    """
+    per_channel = _items_by_channel(sessions, orders, items, refunds, as_written)
     return per_channel.select(
         "channel_group",
         "items_sold",

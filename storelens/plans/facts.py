@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.numeric import MONEY_TYPE
+from storelens.functions.numeric import MONEY_TYPE, ratio
 
 # Purchase funnel: step name -> the exact page URLs that count as reaching it.
 FUNNEL_STEPS: dict[str, tuple[str, ...]] = {
@@ -52,8 +52,6 @@ def session_fact(sessions: DataFrame, orders: DataFrame, keep: Sequence[str]) ->
 
 def scorecard(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """sessions, orders, revenue, conversion_rate and revenue_per_session per group of `by`."""
-    from storelens.functions.numeric import ratio
-
     agg = fact.groupBy(*by).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("orders").cast("long").alias("orders"),
@@ -96,6 +94,23 @@ def item_fact(items: DataFrame, refunds: DataFrame, keep: Sequence[str] = ()) ->
     )
 
 
+def item_refund_rows(
+    items: DataFrame, refunds: DataFrame, refund_key: str = "order_item_id", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Items left-joined to raw refund rows, the way the original refund reports joined them.
+
+    An item refunded twice appears twice, so its revenue and its sold count double; repeated
+    refund rows are not removed. `refund_key` names the refund column matched to the item id;
+    'order_item_refund_id' reproduces the original loss report, which matched the refund's own
+    id. Only the `as_written` variants of the refund analyses use this.
+    """
+    r = refunds.select(F.col(refund_key).alias("order_item_id"), F.col("refund_amount_usd").alias("refund_amount"))
+    base = items.select(*dict.fromkeys(["order_item_id", "order_id", "product_id", "price_usd", *keep]))
+    return base.join(r, "order_item_id", "left").withColumn(
+        "is_refunded", F.col("refund_amount").isNotNull().cast("int")
+    )
+
+
 def session_step_flags(pageviews: DataFrame, steps: dict[str, tuple[str, ...]] = FUNNEL_STEPS) -> DataFrame:
     """website_session_id and one 0/1 `reached_<step>` column per funnel step.
 

@@ -222,3 +222,18 @@ def test_landing_page_funnel_and_bounces(shop):
     }
     got = by_key(funnels.landing_page_bounce_rate(shop.website_pageviews))
     assert got == {"/home": ("/home", 4, 0, 0.0), "/promo": ("/promo", 2, 1, 0.5), "/products": ("/products", 1, 0, 0.0)}
+
+
+def test_original_report_variants(shop):
+    s, o, i, r = shop.website_sessions, shop.store_orders, shop.order_items, shop.order_item_refunds
+    assert rows(refunds.refund_loss(i, r, as_written=True)) == [(Decimal("30.00"), Decimal("310.00"), 0.0968)]
+    assert rows(channels.channel_leaders(s, o, as_written=True)) == [("paid_search", "paid_social")]
+    assert [x[0] for x in rows(channels.channel_underperformance(s, o, as_written=True))] == [
+        "direct", "paid_search", "other", "paid_social"
+    ]
+    got = by_key(refunds.refund_amount_by_product(i, r, as_written=True))
+    assert got[1] == (1, Decimal("30.00"), Decimal("250.00"), 0.12)
+    got = rows(refunds.refund_rate_by_product(i, r, as_written=True))
+    assert got[0] == (1, 5, 2, 0.4)
+    got = by_key(refunds.refund_rate_by_channel(s, o, i, r, as_written=True))
+    assert got["direct"][1:3] == (3, 2) and got["direct"][3] == pytest.approx(2 / 3)
