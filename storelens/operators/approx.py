@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from storelens.functions.periods import period_start
 from storelens.functions.tags import channel_group_from_raw
 from storelens.plans.facts import pageviews_per_session
-from storelens.plans.ordering import sorted_small
 
 # log2 of the HyperLogLog register count: 2^14 registers give a relative standard error of
 # about 0.8%, so a 5% error bound sits more than six deviations out.
@@ -31,7 +30,7 @@ def approx_monthly_visitors(sessions: DataFrame, grain: str = "month", lg_k: int
             F.count(F.lit(1)).alias("sessions"),
             F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("visitors"),
         )
-        .transform(sorted_small, grain)
+        .orderBy(grain)
     )
 
 
@@ -56,5 +55,5 @@ def approx_pageview_depth_quantiles(
             F.col("q")[2].cast("long").alias("p99"),
             F.col("max").cast("long").alias("max"),
         )
-        .transform(sorted_small, "channel_group")
+        .orderBy("channel_group")
     )

@@ -24,7 +24,6 @@ from storelens.functions.tags import (
     fill_missing,
 )
 from storelens.plans.facts import scorecard, session_fact
-from storelens.plans.ordering import sorted_small
 
 
 def _channel(mapping: Mapping[str, str], default: str):
@@ -58,7 +57,7 @@ def channel_summary(
     default: str = CHANNEL_DEFAULT,
 ) -> DataFrame:
     """The channel scorecard: sessions, orders, revenue, conversion_rate, revenue_per_session."""
-    return _summary(sessions, orders, by, mapping, default).transform(sorted_small, F.desc("sessions"), F.asc(by))
+    return _summary(sessions, orders, by, mapping, default).orderBy(F.desc("sessions"), F.asc(by))
 
 
 def _summary(
@@ -78,18 +77,18 @@ def channel_traffic(sessions: DataFrame, by: str = "channel_group") -> DataFrame
         sessions.select(key)
         .groupBy(by)
         .agg(F.count(F.lit(1)).alias("sessions"))
-        .transform(sorted_small, F.desc("sessions"), F.asc(by))
+        .orderBy(F.desc("sessions"), F.asc(by))
     )
 
 
 def channel_orders(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Orders placed by each channel group's sessions, 0 where none, most first."""
-    return _summary(sessions, orders, by).select(by, "orders").transform(sorted_small, F.desc("orders"), F.asc(by))
+    return _summary(sessions, orders, by).select(by, "orders").orderBy(F.desc("orders"), F.asc(by))
 
 
 def channel_revenue(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
     """Revenue of each channel group's orders, 0 where none, largest first."""
-    return _summary(sessions, orders, by).select(by, "revenue").transform(sorted_small, F.desc("revenue"), F.asc(by))
+    return _summary(sessions, orders, by).select(by, "revenue").orderBy(F.desc("revenue"), F.asc(by))
 
 
 def channel_conversion(sessions: DataFrame, orders: DataFrame, by: str = "channel_group") -> DataFrame:
@@ -97,7 +96,7 @@ def channel_conversion(sessions: DataFrame, orders: DataFrame, by: str = "channe
     return (
         _summary(sessions, orders, by)
         .select(by, "orders", "sessions", "conversion_rate")
-        .transform(sorted_small, F.desc("conversion_rate"), F.asc(by))
+        .orderBy(F.desc("conversion_rate"), F.asc(by))
     )
 
 
@@ -106,7 +105,7 @@ def channel_revenue_per_session(sessions: DataFrame, orders: DataFrame, by: str
     return (
         _summary(sessions, orders, by)
         .select(by, "revenue", "revenue_per_session")
-        .transform(sorted_small, F.desc("revenue_per_session"), F.asc(by))
+        .orderBy(F.desc("revenue_per_session"), F.asc(by))
     )
 
 
@@ -142,7 +141,7 @@ def channel_revenue_share(sessions: DataFrame, orders: DataFrame, by: str = "cha
     total = F.sum("revenue").over(Window.partitionBy())
     return summary.select(
         by, "revenue", rounded_money_ratio(F.col("revenue"), total, 2).alias("revenue_share")
-    ).transform(sorted_small, F.desc("revenue_share"), F.desc("revenue"), F.asc(by))
+    ).orderBy(F.desc("revenue_share"), F.desc("revenue"), F.asc(by))
 
 
 def channel_underperformance(
@@ -168,7 +167,7 @@ def channel_underperformance(
         .alias("underperformance_score"),
     )
     order = F.desc("underperformance_score") if as_written else F.asc("underperformance_score")
-    return scored.transform(sorted_small, order, F.asc(by))
+    return scored.orderBy(order, F.asc(by))
 
 
 def campaign_scorecard(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def campaign_scorecard(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
     keys = ["utm_source", "utm_campaign", "utm_content"]
     fact = session_fact(narrow, orders, keep=keys)
-    return scorecard(fact, keys).transform(sorted_small, F.desc("sessions"), *keys)
+    return scorecard(fact, keys).orderBy(F.desc("sessions"), *keys)
 
 
 def monthly_channel_scorecard(sessions: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
@@ -192,13 +191,13 @@ def monthly_channel_scorecard(sessions: DataFrame, orders: DataFrame, grain: str
         _channel(CHANNEL_MAPPING, CHANNEL_DEFAULT).alias("channel_group"),
     )
     fact = session_fact(narrow, orders, keep=[grain, "channel_group"])
-    return scorecard(fact, [grain, "channel_group"]).transform(sorted_small, grain, "channel_group")
+    return scorecard(fact, [grain, "channel_group"]).orderBy(grain, "channel_group")
 
 
 def device_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The scorecard per device type; a missing device is its own group."""
     fact = session_fact(sessions.select("website_session_id", "device_type"), orders, keep=["device_type"])
-    return scorecard(fact, ["device_type"]).transform(sorted_small, F.desc("sessions"), F.asc_nulls_last("device_type"))
+    return scorecard(fact, ["device_type"]).orderBy(F.desc("sessions"), F.asc_nulls_last("device_type"))
 
 
 def repeat_session_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -206,7 +205,7 @@ def repeat_session_conversion(sessions: DataFrame, orders: DataFrame) -> DataFra
     fact = session_fact(
         sessions.select("website_session_id", "is_repeat_session"), orders, keep=["is_repeat_session"]
     )
-    return scorecard(fact, ["is_repeat_session"]).transform(sorted_small, "is_repeat_session")
+    return scorecard(fact, ["is_repeat_session"]).orderBy("is_repeat_session")
 
 
 # Reference SQL (DuckDB) over the raw tables, written join-then-count-distinct so that it checks

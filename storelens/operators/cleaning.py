@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.periods import period_start
@@ -114,17 +114,11 @@ def clean_sessions(
     return out
 
 
-def channel_sessions(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Narrow projection used by the channel analyses: session id, channel group and extras."""
-    cols: list[Column] = [F.col("website_session_id"), channel_group_of(fill_missing("utm_source", SOURCE_DEFAULT)).alias("channel_group")]
-    cols += [F.col(c) for c in extra]
-    return sessions.select(*cols)
-
-
 def entity_periods(sessions: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
     """One row per session and per order with the calendar period of its own creation time."""
-    s = sessions.select(F.lit("session").alias("entity"), F.col("website_session_id").alias("id"), period_start("created_at", grain).alias(grain))
-    o = orders.select(F.lit("order").alias("entity"), F.col("order_id").alias("id"), period_start("created_at", grain).alias(grain))
+    period = period_start("created_at", grain).alias(grain)
+    s = sessions.select(F.lit("session").alias("entity"), F.col("website_session_id").alias("id"), period)
+    o = orders.select(F.lit("order").alias("entity"), F.col("order_id").alias("id"), period)
     return s.unionByName(o)
 
 

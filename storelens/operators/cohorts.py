@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import ratio
 from storelens.functions.periods import months_between_periods, period_start
-from storelens.plans.ordering import sorted_small
 
 
 def user_cohort_retention(sessions: DataFrame) -> DataFrame:
@@ -19,9 +18,8 @@ def user_cohort_retention(sessions: DataFrame) -> DataFrame:
     """
     user_months = sessions.select("user_id", period_start("created_at", "month").alias("month")).distinct()
     with_cohort = user_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
-    cells = with_cohort.groupBy("cohort_month", months_between_periods("month", "cohort_month").alias("months_since")).agg(
-        F.count(F.lit(1)).alias("active_users")
-    )
+    months_since = months_between_periods("month", "cohort_month").alias("months_since")
+    cells = with_cohort.groupBy("cohort_month", months_since).agg(F.count(F.lit(1)).alias("active_users"))
     cohort_size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(
         Window.partitionBy("cohort_month")
     )
@@ -34,7 +32,7 @@ def user_cohort_retention(sessions: DataFrame) -> DataFrame:
             "active_users",
             ratio("active_users", "cohort_users").alias("retention_rate"),
         )
-        .transform(sorted_small, "cohort_month", "months_since")
+        .orderBy("cohort_month", "months_since")
     )
 
 

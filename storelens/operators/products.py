@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import MONEY_TYPE, ratio, rounded_money_ratio
 from storelens.functions.periods import period_start
-from storelens.plans.ordering import sorted_small
 
 
 def _per_product(items: DataFrame, with_cost: bool = False) -> DataFrame:
@@ -34,9 +33,8 @@ def _with_names(per_product: DataFrame, products: DataFrame) -> DataFrame:
 def product_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders and item revenue per sold product; unknown products keep a NULL name."""
     out = _with_names(_per_product(items), products)
-    return out.select("product_id", "product_name", "orders_with_product", "product_revenue").transform(
-        sorted_small, F.desc("product_revenue"), "product_id"
-    )
+    out = out.select("product_id", "product_name", "orders_with_product", "product_revenue")
+    return out.orderBy(F.desc("product_revenue"), "product_id")
 
 
 def product_revenue_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def product_revenue_per_order(items: DataFrame, products: DataFrame) -> DataFram
     out = product_revenue(items, products)
     return out.withColumn(
         "revenue_per_order_with_product", ratio("product_revenue", "orders_with_product")
-    ).transform(sorted_small, F.desc("revenue_per_order_with_product"), "product_id")
+    ).orderBy(F.desc("revenue_per_order_with_product"), "product_id")
 
 
 def product_mix_trend(orders: DataFrame, items: DataFrame, grain: str = "month") -> DataFrame:
@@ -60,7 +58,7 @@ def product_mix_trend(orders: DataFrame, items: DataFrame, grain: str = "month")
     return (
         per_product.withColumn("total_revenue", total)
         .withColumn("revenue_share", rounded_money_ratio("product_revenue", "total_revenue", 2))
-        .transform(sorted_small, grain, F.desc_nulls_last("revenue_share"), "product_id")
+        .orderBy(grain, F.desc_nulls_last("revenue_share"), "product_id")
     )
 
 
@@ -78,9 +76,8 @@ def product_margin(items: DataFrame, products: DataFrame, cost: str = "cogs_usd"
         "revenue",
         (F.col("revenue") - F.col("cost")).cast(MONEY_TYPE).alias("gross_profit"),
     )
-    return out.withColumn("margin_rate", rounded_money_ratio("gross_profit", "revenue", 4)).transform(
-        sorted_small, F.desc("orders_with_product"), "product_id"
-    )
+    out = out.withColumn("margin_rate", rounded_money_ratio("gross_profit", "revenue", 4))
+    return out.orderBy(F.desc("orders_with_product"), "product_id")
 
 
 PRODUCT_REVENUE_SQL = """
@@ -106,7 +103,8 @@ t AS (SELECT month, CAST(SUM(product_revenue) AS DECIMAL(18,2)) AS total_revenue
 SELECT m.month, m.product_id, m.product_revenue, t.total_revenue,
        CASE WHEN t.total_revenue = 0 THEN NULL
             ELSE sign(m.product_revenue) * sign(t.total_revenue)
-                 * CAST((2 * abs(CAST(m.product_revenue * 100 AS HUGEINT)) * 100 + abs(CAST(t.total_revenue * 100 AS HUGEINT)))
+                 * CAST((2 * abs(CAST(m.product_revenue * 100 AS HUGEINT)) * 100
+                         + abs(CAST(t.total_revenue * 100 AS HUGEINT)))
                         // (2 * abs(CAST(t.total_revenue * 100 AS HUGEINT))) AS DOUBLE) / 100 END AS revenue_share
 FROM m JOIN t ON t.month = m.month
 """

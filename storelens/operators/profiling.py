@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.tags import SOURCE_DEFAULT, TAG_DEFAULT, UTM_COLUMNS, channel_group_from_raw, fill_missing
-from storelens.plans.ordering import sorted_small
 
 TAG_AND_DEVICE_COLUMNS: tuple[str, ...] = (*UTM_COLUMNS, "device_type")
 
@@ -49,7 +48,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"), "column_name", "data_type", "row_count", "non_null", "position"
             )
         )
-    return _union(frames).transform(sorted_small, "table_name", "position").drop("position")
+    return _union(frames).orderBy("table_name", "position").drop("position")
 
 
 def time_span(tables: Mapping[str, DataFrame], col: str = "created_at") -> DataFrame:
@@ -78,7 +77,7 @@ def distinct_values(df: DataFrame, cols: Sequence[str] = TAG_AND_DEVICE_COLUMNS)
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], list(cols), "column_name", "value"
     )
-    return long.distinct().transform(sorted_small, "column_name", F.asc_nulls_first("value"))
+    return long.distinct().orderBy("column_name", F.asc_nulls_first("value"))
 
 
 def null_counts(sessions: DataFrame, cols: Sequence[str] = UTM_COLUMNS) -> DataFrame:
@@ -95,7 +94,7 @@ def null_counts(sessions: DataFrame, cols: Sequence[str] = UTM_COLUMNS) -> DataF
         parts.getItem(1).alias("column_name"),
         parts.getItem(0).alias("stage"),
         F.col("null_count").cast("long").alias("null_count"),
-    ).transform(sorted_small, "column_name", F.desc("stage"))
+    ).orderBy("column_name", F.desc("stage"))
 
 
 def value_counts(df: DataFrame, col: str | None = None) -> DataFrame:
@@ -106,7 +105,7 @@ def value_counts(df: DataFrame, col: str | None = None) -> DataFrame:
     if col is None:
         keyed = df.select(channel_group_from_raw().alias("channel_group"))
         counts = keyed.groupBy("channel_group").agg(F.count(F.lit(1)).alias("row_count"))
-        return counts.transform(sorted_small, F.desc("row_count"), "channel_group")
+        return counts.orderBy(F.desc("row_count"), "channel_group")
     keyed = df.select(col).where(F.col(col).isNotNull())
     # Any column's domain may be large, so its frequency table keeps a distributed sort.
     return keyed.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.desc("row_count"), col)
@@ -125,7 +124,14 @@ def _sql_union(parts: Sequence[str]) -> str:
 TIME_SPAN_SQL = _sql_union(
     [
         f"SELECT '{t}' AS table_name, MIN(created_at) AS first_at, MAX(created_at) AS last_at FROM {t}"
-        for t in ("website_sessions", "website_pageviews", "store_orders", "order_items", "order_item_refunds", "products")
+        for t in (
+            "website_sessions",
+            "website_pageviews",
+            "store_orders",
+            "order_items",
+            "order_item_refunds",
+            "products",
+        )
     ]
 )
 

@@ -15,7 +15,6 @@ from storelens.functions.numeric import MONEY_TYPE, ratio, rounded_money_ratio,
 from storelens.functions.periods import period_start
 from storelens.functions.tags import channel_group_from_raw
 from storelens.plans.facts import distinct_refunds, item_fact, item_refund_rows
-from storelens.plans.ordering import sorted_small
 
 
 def refund_loss(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
@@ -51,7 +50,7 @@ def refund_amount_by_product(items: DataFrame, refunds: DataFrame, as_written: b
     )
     return per_product.withColumn(
         "refund_rate", rounded_money_ratio("total_refund_usd", "total_revenue_usd", 4)
-    ).transform(sorted_small, F.desc_nulls_first("refund_rate"), "product_id")
+    ).orderBy(F.desc_nulls_first("refund_rate"), "product_id")
 
 
 def refund_rate_by_product(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
@@ -64,9 +63,8 @@ def refund_rate_by_product(items: DataFrame, refunds: DataFrame, as_written: boo
         F.count(F.lit(1)).alias("items_sold"),
         F.sum("is_refunded").cast("long").alias("items_refunded"),
     )
-    return per_product.withColumn("refund_rate", rounded_ratio("items_refunded", "items_sold", 4)).transform(
-        sorted_small, F.desc("refund_rate"), "product_id"
-    )
+    out = per_product.withColumn("refund_rate", rounded_ratio("items_refunded", "items_sold", 4))
+    return out.orderBy(F.desc("refund_rate"), "product_id")
 
 
 def refund_trend(refunds: DataFrame, grain: str = "month") -> DataFrame:
@@ -76,7 +74,7 @@ def refund_trend(refunds: DataFrame, grain: str = "month") -> DataFrame:
         .select(period_start("created_at", grain).alias(grain), "refund_amount_usd")
         .groupBy(grain)
         .agg(F.sum("refund_amount_usd").cast(MONEY_TYPE).alias("refund_amount_usd"))
-        .transform(sorted_small, grain)
+        .orderBy(grain)
     )
 
 
@@ -108,7 +106,7 @@ def net_revenue_trend(
         g.cast(MONEY_TYPE).alias("gross_revenue"),
         r.cast(MONEY_TYPE).alias("refunds"),
         (g - r).cast(MONEY_TYPE).alias("net_revenue"),
-    ).transform(sorted_small, grain)
+    ).orderBy(grain)
 
 
 def _items_by_channel(
@@ -149,7 +147,7 @@ def refund_rate_by_channel(
         "items_sold",
         "items_refunded",
         ratio("items_refunded", "items_sold").alias("refund_rate"),
-    ).transform(sorted_small, F.desc("refund_rate"), "channel_group")
+    ).orderBy(F.desc("refund_rate"), "channel_group")
 
 
 def net_revenue_by_channel(sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
@@ -161,7 +159,7 @@ def net_revenue_by_channel(sessions: DataFrame, orders: DataFrame, items: DataFr
         "refunds",
         (F.col("gross_revenue") - F.col("refunds")).cast(MONEY_TYPE).alias("net_revenue"),
         ratio("refunds", "gross_revenue").alias("refund_share"),
-    ).transform(sorted_small, F.desc("net_revenue"), "channel_group")
+    ).orderBy(F.desc("net_revenue"), "channel_group")
 
 
 def product_refund_trend(items: DataFrame, refunds: DataFrame, grain: str = "month") -> DataFrame:
@@ -176,9 +174,8 @@ def product_refund_trend(items: DataFrame, refunds: DataFrame, grain: str = "mon
             F.coalesce(F.sum("refund_amount"), F.lit(0)).cast(MONEY_TYPE).alias("refund_amount_usd"),
         )
     )
-    return per_cell.withColumn("refund_rate", rounded_ratio("items_refunded", "items_sold", 4)).transform(
-        sorted_small, grain, "product_id"
-    )
+    out = per_cell.withColumn("refund_rate", rounded_ratio("items_refunded", "items_sold", 4))
+    return out.orderBy(grain, "product_id")
 
 
 def _round_sql(num: str, den: str, places: int) -> str:
