@@ -43,59 +43,63 @@ def monthly_revenue_forecast(
 ) -> DataFrame:
     """month, kind, revenue, forecast, lower, upper.
 
-    kind is 'actual' for recorded months (revenue set, forecast is the fitted line inside the
+    kind is 'actual' for recorded months (revenue set; forecast is the fitted line inside the
     fitting window) and 'forecast' for the `horizon` months after the last complete month
     (revenue NULL). lower and upper bound a 95% band from the fit's residual spread.
+
+    The orders are aggregated once; the fit, the residual spread and the future months are all
+    computed with windows over those monthly rows.
     """
+    everything = Window.partitionBy()
     history = monthly_revenue(orders)
-    complete = history.where("complete")
-    last_complete = complete.agg(F.max("month").alias("last_month"))
-    indexed = complete.crossJoin(last_complete).select(
-        "month",
-        F.col("revenue").cast("double").alias("y"),
-        months_between_periods("month", "last_month").cast("double").alias("x"),
-        "last_month",
-    ).where(F.col("x") > -window)
-    fit = indexed.agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.regr_count("y", "x").alias("n"),
-        F.max("last_month").alias("last_month"),
-    )
-    residuals = indexed.crossJoin(fit.select("slope", "intercept")).select(
-        (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))).alias("e")
+    last_complete = F.max(F.when(F.col("complete"), F.col("month"))).over(everything)
+    with_x = history.withColumn("x", months_between_periods("month", last_complete).cast("double"))
+    in_fit = F.col("complete") & (F.col("x") > -window)
+    y = F.when(in_fit, F.col("revenue").cast("double"))
+    x = F.when(in_fit, F.col("x"))
+    fitted = with_x.withColumns(
+        {
+            "slope": F.regr_slope(y, x).over(everything),
+            "intercept": F.regr_intercept(y, x).over(everything),
+            "last_month": F.add_months(F.col("month"), -F.col("x").cast("int")),
+        }
     )
-    spread = residuals.agg(
-        F.sqrt(F.sum(F.col("e") * F.col("e")) / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("rmse")
+    residual = F.when(in_fit, F.col("revenue").cast("double") - (F.col("intercept") + F.col("slope") * F.col("x")))
+    n_fit = F.count(residual).over(everything)
+    model = fitted.withColumn(
+        "rmse", F.sqrt(F.sum(residual * residual).over(everything) / F.greatest(n_fit - 2, F.lit(1)))
     )
-    model = fit.crossJoin(spread)
 
-    actual = history.crossJoin(model).select(
+    line = F.col("intercept") + F.col("slope") * F.col("x")
+    actual = model.select(
         "month",
         F.lit("actual").alias("kind"),
         "revenue",
-        F.when(
-            months_between_periods("month", "last_month") > -window,
-            F.col("intercept") + F.col("slope") * months_between_periods("month", "last_month"),
-        ).alias("forecast"),
-        F.col("rmse"),
+        F.when(F.col("x") > -window, line).alias("forecast"),
+        "rmse",
     )
-    ahead = model.select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "slope", "intercept", "rmse", "last_month"
-    ).select(
-        F.add_months("last_month", F.col("h")).alias("month"),
-        F.lit("forecast").alias("kind"),
-        F.lit(None).cast(MONEY_TYPE).alias("revenue"),
-        (F.col("intercept") + F.col("slope") * F.col("h")).alias("forecast"),
-        F.col("rmse"),
+    ahead = (
+        model.where(F.col("month") == F.col("last_month"))
+        .select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "slope", "intercept", "rmse", "last_month")
+        .select(
+            F.add_months("last_month", F.col("h")).alias("month"),
+            F.lit("forecast").alias("kind"),
+            F.lit(None).cast(MONEY_TYPE).alias("revenue"),
+            (F.col("intercept") + F.col("slope") * F.col("h")).alias("forecast"),
+            "rmse",
+        )
     )
-    both = actual.unionByName(ahead)
     # A recorded month that is also a forecast month (the incomplete tail) keeps both rows.
-    return both.select(
-        "month",
-        "kind",
-        "revenue",
-        "forecast",
-        F.when(F.col("forecast").isNotNull(), F.col("forecast") - _Z95 * F.col("rmse")).alias("lower"),
-        F.when(F.col("forecast").isNotNull(), F.col("forecast") + _Z95 * F.col("rmse")).alias("upper"),
-    ).orderBy("month", "kind")
+    band = _Z95 * F.col("rmse")
+    return (
+        actual.unionByName(ahead)
+        .select(
+            "month",
+            "kind",
+            "revenue",
+            "forecast",
+            F.when(F.col("forecast").isNotNull(), F.col("forecast") - band).alias("lower"),
+            F.when(F.col("forecast").isNotNull(), F.col("forecast") + band).alias("upper"),
+        )
+        .orderBy("month", "kind")
+    )
