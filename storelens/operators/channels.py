@@ -115,7 +115,7 @@ def channel_leaders(
     """One row: the channel with most sessions and the one with the best revenue per session.
 
     A channel without orders has revenue 0. Ties go to the name first in byte order; both are
-    NULL when there are no sessions. `as_written=True` reproduces the original report, where a
+    NULL when there are no sessions. `as_written=True` reproduces the legacy query, where a
     channel without orders had NULL revenue and, NULL sorting first in a descending order, was
     named the most valuable.
     """
@@ -150,7 +150,7 @@ def channel_underperformance(
     """Sum of ascending ranks on sessions, conversion and revenue per session; weakest first.
 
     `as_written=True` keeps the scores but lists the highest score (the strongest channel)
-    first, as the original report did.
+    first, as the legacy query did.
     """
     summary = _summary(sessions, orders, by)
 
@@ -208,7 +208,7 @@ def repeat_session_conversion(sessions: DataFrame, orders: DataFrame) -> DataFra
     return scorecard(fact, ["is_repeat_session"]).orderBy("is_repeat_session")
 
 
-# Reference SQL (DuckDB) over the raw tables, written join-then-count-distinct so that it checks
+# Check SQL (DuckDB) over the raw tables, written join-then-count-distinct so that it checks
 # the pre-aggregating Spark plans independently.
 _CHANNEL_CASE = """
     CASE

@@ -44,17 +44,17 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str] = ("created_at",), fmt:
 
 
 def timestamp_parse_report(
-    tables: Mapping[str, DataFrame], col: str = "created_at", reference: str | None = None, fmt: str = TIMESTAMP_FORMAT
+    tables: Mapping[str, DataFrame], col: str = "created_at", compare_to: str | None = None, fmt: str = TIMESTAMP_FORMAT
 ) -> DataFrame:
     """Parse text column `col` of each table; report table_name, rows, mismatches, first_at, last_at.
 
-    mismatches counts rows whose parsed value differs from the `reference` column (0 without
+    mismatches counts rows whose parsed value differs from the `compare_to` column (0 without
     one); first_at and last_at are the earliest and latest parsed values.
     """
     frames = []
     for name, df in tables.items():
         parsed = parse_timestamps(df, [col], fmt)
-        differs = ~F.col(col).eqNullSafe(F.col(reference)) if reference else F.lit(False)
+        differs = ~F.col(col).eqNullSafe(F.col(compare_to)) if compare_to else F.lit(False)
         frames.append(
             parsed.agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -122,6 +122,8 @@ def entity_periods(sessions: DataFrame, orders: DataFrame, grain: str = "month")
     return s.unionByName(o)
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 _MISSING = "IS NULL OR {c} IN ('', 'NULL', 'null', 'NA', 'NaN', 'None')"
 
 

@@ -36,6 +36,8 @@ def user_cohort_retention(sessions: DataFrame) -> DataFrame:
     )
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 USER_COHORT_RETENTION_SQL = """
 WITH um AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month FROM website_sessions),
 c AS (SELECT user_id, MIN(month) AS cohort_month FROM um GROUP BY 1),

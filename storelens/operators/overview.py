@@ -37,6 +37,8 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 EXECUTIVE_KPIS_SQL = """
 WITH s AS (SELECT CAST(COUNT(*) AS BIGINT) AS sessions FROM website_sessions),
 o AS (SELECT CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(price_usd) AS DECIMAL(18,2)) AS revenue FROM store_orders),

@@ -80,6 +80,8 @@ def product_margin(items: DataFrame, products: DataFrame, cost: str = "cogs_usd"
     return out.orderBy(F.desc("orders_with_product"), "product_id")
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 PRODUCT_REVENUE_SQL = """
 SELECT i.product_id, p.product_name,
        CAST(COUNT(DISTINCT i.order_id) AS BIGINT) AS orders_with_product,

@@ -117,6 +117,8 @@ def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return prof.select("table_name", "column_name", F.col("row_count").alias("rows"), "non_null")
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 def _sql_union(parts: Sequence[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 

@@ -20,7 +20,7 @@ from storelens.plans.facts import distinct_refunds, item_fact, item_refund_rows
 def refund_loss(items: DataFrame, refunds: DataFrame, as_written: bool = False) -> DataFrame:
     """One row: matched refunds, item revenue and the fraction lost to refunds (4 places).
 
-    `as_written=True` reproduces the original report, which matched items to the refund's own
+    `as_written=True` reproduces the legacy query, which matched items to the refund's own
     id instead of the refunded item's id, so most refunds vanish from the total.
     """
     fact = item_refund_rows(items, refunds, "order_item_refund_id") if as_written else item_fact(items, refunds)
@@ -42,7 +42,7 @@ def refund_amount_by_product(items: DataFrame, refunds: DataFrame, as_written: b
     """Refunded against sold amount per product; NULL refund and rate when never refunded.
 
     `as_written=True` joins items to raw refund rows, so an item refunded twice counts twice in
-    revenue, as the original report did.
+    revenue, as the legacy query did.
     """
     per_product = _item_rows(items, refunds, as_written).groupBy("product_id").agg(
         F.sum("refund_amount").cast(MONEY_TYPE).alias("total_refund_usd"),
@@ -57,7 +57,7 @@ def refund_rate_by_product(items: DataFrame, refunds: DataFrame, as_written: boo
     """Share of sold items refunded at least once, per product, to 4 places.
 
     `as_written=True` counts joined rows, so an item refunded twice counts twice as sold and
-    twice as refunded, as the original report did.
+    twice as refunded, as the legacy query did.
     """
     per_product = _item_rows(items, refunds, as_written).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("items_sold"),
@@ -138,7 +138,7 @@ def refund_rate_by_channel(
 ) -> DataFrame:
     """Share of sold items refunded per channel group of the ordering session, unrounded.
 
-    `as_written=True` counts item-refund rows as the original report did (see
+    `as_written=True` counts item-refund rows as the legacy query did (see
     `refund_rate_by_product`).
     """
     per_channel = _items_by_channel(sessions, orders, items, refunds, as_written)
@@ -178,6 +178,8 @@ def product_refund_trend(items: DataFrame, refunds: DataFrame, grain: str = "mon
     return out.orderBy(grain, "product_id")
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 def _round_sql(num: str, den: str, places: int) -> str:
     scale = 10**places
     return (

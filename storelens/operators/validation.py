@@ -114,6 +114,8 @@ def cardinality_profile(orders: DataFrame, pageviews: DataFrame, parent_key: str
     )
 
 
+# Check SQL (DuckDB, tables registered as views under their own names): an independent
+# statement of what each analysis above returns, used by the tests.
 CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, '{k}' AS key_name, CAST(COUNT(*) AS BIGINT) AS row_count,
        CAST(COUNT(DISTINCT {k}) + MAX(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_keys,

@@ -97,11 +97,11 @@ def item_fact(items: DataFrame, refunds: DataFrame, keep: Sequence[str] = ()) ->
 def item_refund_rows(
     items: DataFrame, refunds: DataFrame, refund_key: str = "order_item_id", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Items left-joined to raw refund rows, the way the original refund reports joined them.
+    """Items left-joined to raw refund rows, the way the legacy refund queries joined them.
 
     An item refunded twice appears twice, so its revenue and its sold count double; repeated
     refund rows are not removed. `refund_key` names the refund column matched to the item id;
-    'order_item_refund_id' reproduces the original loss report, which matched the refund's own
+    'order_item_refund_id' reproduces the legacy loss query, which matched the refund's own
     id. Only the `as_written` variants of the refund analyses use this.
     """
     r = refunds.select(F.col(refund_key).alias("order_item_id"), F.col("refund_amount_usd").alias("refund_amount"))

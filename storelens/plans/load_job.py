@@ -73,7 +73,7 @@ def _read_back(spark, target: str, names: list[str]) -> DataFrame:
     return out
 
 
-# Reference SQL: the published tables hold exactly the rows read, repeats included.
+# Check SQL (DuckDB): the published tables hold exactly the rows read, repeats included.
 PUBLISHED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"
     for t in ("website_sessions", "website_pageviews", "store_orders", "order_items", "order_item_refunds", "products")

@@ -99,7 +99,7 @@ def run_ingest(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(table)
 
 
-# Reference SQL for the final tables of the streaming jobs, over the page-view table.
+# Check SQL (DuckDB) for the final tables of the streaming jobs, over the page-view table.
 DAILY_TRAFFIC_SQL = """
 SELECT CAST(created_at AS DATE) AS day, CAST(COUNT(DISTINCT website_pageview_id) AS BIGINT) AS pageviews,
        CAST(COUNT(DISTINCT website_session_id) AS BIGINT) AS sessions

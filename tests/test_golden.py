@@ -224,7 +224,7 @@ def test_landing_page_funnel_and_bounces(shop):
     assert got == {"/home": ("/home", 4, 0, 0.0), "/promo": ("/promo", 2, 1, 0.5), "/products": ("/products", 1, 0, 0.0)}
 
 
-def test_original_report_variants(shop):
+def test_legacy_query_variants(shop):
     s, o, i, r = shop.website_sessions, shop.store_orders, shop.order_items, shop.order_item_refunds
     assert rows(refunds.refund_loss(i, r, as_written=True)) == [(Decimal("30.00"), Decimal("310.00"), 0.0968)]
     assert rows(channels.channel_leaders(s, o, as_written=True)) == [("paid_search", "paid_social")]
