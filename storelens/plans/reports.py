@@ -41,55 +41,68 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per channel group, most first. Session ids are unique, so rows are sessions."""
     (s,) = _t(spark, folder, "website_sessions")
     return channels.channel_traffic(s)
 
 
 def channel_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed by each channel group's sessions, 0 where none, most first."""
     return channels.channel_orders(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each channel group's orders, 0 where none, largest first."""
     return channels.channel_revenue(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per session for each channel group, unrounded, highest first."""
     return channels.channel_conversion(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_revenue_per_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and revenue per session of each channel group, most efficient first."""
     return channels.channel_revenue_per_session(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the channel with most sessions and the one with the best revenue per session."""
     return channels.channel_leaders(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's rounded revenue over the sum of all rounded revenues, to 2 places."""
     return channels.channel_revenue_share(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_underperformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of ascending ranks on sessions, conversion and revenue per session; weakest first."""
     return channels.channel_underperformance(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel scorecard: sessions, orders, revenue, conversion_rate, revenue_per_session."""
     return channels.channel_summary(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard per filled (utm_source, utm_campaign, utm_content)."""
     return channels.campaign_scorecard(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def monthly_channel_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard per session period and channel group."""
     return channels.monthly_channel_scorecard(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def device_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard per device type; a missing device is its own group."""
     return channels.device_conversion(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def repeat_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard for first visits (0) against repeat visits (1)."""
     return channels.repeat_session_conversion(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
@@ -97,43 +110,52 @@ def repeat_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_landing_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL of each session's first page view (earliest time, then smallest id)."""
     (pv,) = _t(spark, folder, "website_pageviews")
     return funnels.session_landing_page(pv)
 
 
 def landing_page_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per landing page, those with at least one order, and their share to 3 places."""
     return funnels.landing_page_conversion(*_t(spark, folder, "website_pageviews", "store_orders"))
 
 
 def landing_page_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-page conversion per channel group, for sessions in the session table."""
     return funnels.landing_page_by_channel(*_t(spark, folder, "website_sessions", "website_pageviews", "store_orders"))
 
 
 def pageview_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean distinct page views per session by channel group and device, to 2 places."""
     return funnels.pageview_depth(*_t(spark, folder, "website_sessions", "website_pageviews"))
 
 
 def session_funnel_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """0/1 per funnel step for every session with page views; exact URL matches, any order."""
     (pv,) = _t(spark, folder, "website_pageviews")
     return funnels.session_funnel_flags(pv)
 
 
 def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-site funnel in one row: step counts, drops and drop rates."""
     (pv,) = _t(spark, folder, "website_pageviews")
     return funnels.funnel_dropoff(pv)
 
 
 def landing_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel step counts per landing page: sessions landing there and how many reach each step."""
     (pv,) = _t(spark, folder, "website_pageviews")
     return funnels.landing_page_funnel(pv)
 
 
 def landing_page_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per landing page, those that viewed exactly one distinct page, and their share."""
     (pv,) = _t(spark, folder, "website_pageviews")
     return funnels.landing_page_bounce_rate(pv)
 
 
 def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel step counts per channel group and device, for sessions in the session table."""
     return funnels.funnel_by_channel(*_t(spark, folder, "website_sessions", "website_pageviews"))
 
 
@@ -141,20 +163,24 @@ def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_utm_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing tags become 'direct' (source) and 'none' (campaign, content); present text stays."""
     (s,) = _t(spark, folder, "website_sessions")
     return cleaning.fill_utm_defaults(s).select("website_session_id", "utm_source", "utm_campaign", "utm_content")
 
 
 def classify_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the channel group of each session's source, after filling a missing source."""
     (s,) = _t(spark, folder, "website_sessions")
     return cleaning.classify_channel(s).select("website_session_id", "utm_source", "channel_group")
 
 
 def add_period(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per session and per order with the calendar period of its own creation time."""
     return cleaning.entity_periods(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned session table: filled tags, channel group and, unless grain is None, period."""
     (s,) = _t(spark, folder, "website_sessions")
     return cleaning.clean_sessions(s)
 
@@ -163,22 +189,27 @@ def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and item revenue per sold product; unknown products keep a NULL name."""
     return products.product_revenue(*_t(spark, folder, "order_items", "products"))
 
 
 def product_revenue_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """product_revenue plus item revenue per order containing the product (not per unit)."""
     return products.product_revenue_per_order(*_t(spark, folder, "order_items", "products"))
 
 
 def product_mix_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's share of item revenue per period of order time, to 2 places."""
     return products.product_mix_trend(*_t(spark, folder, "store_orders", "order_items"))
 
 
 def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume against profit per product: orders, revenue, gross profit, margin rate (4 places)."""
     return products.product_margin(*_t(spark, folder, "order_items", "products"))
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: sessions, orders, revenue, conversion, revenue per session, item gross profit."""
     return overview.executive_kpis(*_t(spark, folder, "website_sessions", "store_orders", "order_items"))
 
 
@@ -186,37 +217,45 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_refund_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period of sale and product: items sold, refunded, refund amount and item refund rate."""
     return refunds.product_refund_trend(*_t(spark, folder, "order_items", "order_item_refunds"))
 
 
 def refund_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: matched refunds, item revenue and the fraction lost to refunds (4 places)."""
     return refunds.refund_loss(*_t(spark, folder, "order_items", "order_item_refunds"))
 
 
 def refund_amount_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunded against sold amount per product; NULL refund and rate when never refunded."""
     return refunds.refund_amount_by_product(*_t(spark, folder, "order_items", "order_item_refunds"))
 
 
 def refund_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunded amount per period of refund time, every refund counted once."""
     (r,) = _t(spark, folder, "order_item_refunds")
     return refunds.refund_trend(r)
 
 
 def refund_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sold items refunded at least once, per product, to 4 places."""
     return refunds.refund_rate_by_product(*_t(spark, folder, "order_items", "order_item_refunds"))
 
 
 def net_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Order revenue per period less the refunds issued in that period."""
     return refunds.net_revenue_trend(*_t(spark, folder, "store_orders", "order_item_refunds"))
 
 
 def refund_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sold items refunded per channel group of the ordering session, unrounded."""
     return refunds.refund_rate_by_channel(
         *_t(spark, folder, "website_sessions", "store_orders", "order_items", "order_item_refunds")
     )
 
 
 def net_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross item revenue, refunds, net revenue and refund share per channel group."""
     return refunds.net_revenue_by_channel(
         *_t(spark, folder, "website_sessions", "store_orders", "order_items", "order_item_refunds")
     )
@@ -226,42 +265,51 @@ def net_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """table_name, column_name, data_type, row_count, non_null for every column of every table."""
     return profiling.profile_columns(read_shop_tables(spark, folder).as_dict())
 
 
 def time_span(spark: SparkSession, folder: str) -> DataFrame:
+    """table_name, first_at, last_at: earliest and latest non-NULL value of `col` per table."""
     return profiling.time_span(read_shop_tables(spark, folder).as_dict())
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first `n` rows by `order_by`, raw values; a top-k, not a full sort."""
     (s,) = _t(spark, folder, "website_sessions")
     return profiling.preview_rows(s)
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """column_name, value: the raw domain of each column, NULL included once."""
     (s,) = _t(spark, folder, "website_sessions")
     return profiling.distinct_values(s)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """column_name, stage, null_count: NULL tags as stored ('raw') and after filling ('filled')."""
     (s,) = _t(spark, folder, "website_sessions")
     return profiling.null_counts(s)
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """value, row_count for one column, most frequent first, NULL excluded."""
     (s,) = _t(spark, folder, "website_sessions")
     return profiling.value_counts(s)
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """table_name, key_name, row_count, distinct_keys, is_unique for each keyed table."""
     return validation.check_primary_keys(read_shop_tables(spark, folder).as_dict())
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """child, parent, key_name, orphan_rows, is_valid for each link; an empty child passes."""
     return validation.check_foreign_keys(read_shop_tables(spark, folder).as_dict())
 
 
 def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fan-out of orders and of page views per session, one row per relation."""
     return validation.cardinality_profile(*_t(spark, folder, "store_orders", "website_pageviews"))
 
 
@@ -269,20 +317,24 @@ def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact sessions and approximate distinct visitors per period of session start."""
     (s,) = _t(spark, folder, "website_sessions")
     return approx.approx_monthly_visitors(s)
 
 
 def approx_pageview_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, approximate p50/p90/p99 and exact max of page views per session per channel."""
     return approx.approx_pageview_depth_quantiles(*_t(spark, folder, "website_sessions", "website_pageviews"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """month, kind, revenue, forecast, lower, upper."""
     (o,) = _t(spark, folder, "store_orders")
     return forecast.monthly_revenue_forecast(o)
 
 
 def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """cohort_month, months_since, cohort_users, active_users, retention_rate."""
     (s,) = _t(spark, folder, "website_sessions")
     return cohorts.user_cohort_retention(s)
 
@@ -291,33 +343,40 @@ def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per calendar period of session start; empty periods are absent."""
     (s,) = _t(spark, folder, "website_sessions")
     return trends.session_trend(s)
 
 
 def order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per calendar period of the order's own time, orphan orders included."""
     (o,) = _t(spark, folder, "store_orders")
     return trends.order_trend(o)
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Order revenue per calendar period of order time."""
     (o,) = _t(spark, folder, "store_orders")
     return trends.revenue_trend(o)
 
 
 def conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, orders credited to their session's period, and orders per session."""
     return trends.conversion_trend(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def growth_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Period-over-period growth of sessions and orders against the previous row."""
     return trends.growth_trend(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def early_vs_late_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled conversion of the first n months of data against the last n months."""
     return trends.early_vs_late_conversion(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
 def weekly_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversion trend by ISO week (Monday start)."""
     return trends.weekly_conversion_trend(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
@@ -348,6 +407,7 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ingest_pageview_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the page-view file into an analysis table, one row per distinct page view id."""
     work = new_work_folder(spark, "pageview-ingest")
     return pageview_streams.run_ingest(
         _stream(spark, folder, "website_pageviews"), f"{work}/pageviews", f"{work}/checkpoint"
@@ -355,6 +415,7 @@ def ingest_pageview_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily distinct page views and sessions, kept current from the page-view stream."""
     work = new_work_folder(spark, "daily-traffic")
     return pageview_streams.run_daily_traffic(
         _stream(spark, folder, "website_pageviews"), f"{work}/counts", f"{work}/checkpoint"
@@ -362,11 +423,13 @@ def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole-site funnel row, kept current from the page-view stream."""
     work = new_work_folder(spark, "funnel")
     return pageview_streams.run_funnel(_stream(spark, folder, "website_pageviews"), f"{work}/steps", f"{work}/checkpoint")
 
 
 def streaming_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel scorecard, kept current from the session and order streams."""
     work = new_work_folder(spark, "channel-scorecard")
     return scorecard_streams.run_channel_scorecard(
         _stream(spark, folder, "website_sessions"),

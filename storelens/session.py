@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session tuned for these analyses: AQE on, UTC, no web UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session tuned for these analyses: AQE on, UTC, no web UI; `conf` adds settings."""
     builder = (
         SparkSession.builder.master(master)
         .appName("storelens")
@@ -28,8 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
