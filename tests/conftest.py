@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -15,7 +16,9 @@ from storelens.session import build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
+    # A catalog of its own for the tests, in a fresh temporary folder.
+    warehouse = tempfile.mkdtemp(prefix="storelens-warehouse-")
+    session = build_session("local[*]", shuffle_partitions=8, conf={"spark.sql.warehouse.dir": warehouse})
     yield session
     session.stop()
 

@@ -13,7 +13,7 @@ from storelens.plans.load_job import load_shop_tables
 from storelens.sources.csv_exports import read_csv_table
 from storelens.sources.publish import publish_tables
 from storelens.sources.schemas import WEBSITE_SESSIONS
-from storelens.sources.tables import read_shop_tables
+from storelens.sources.tables import read_catalog_tables, read_shop_tables
 
 # Made-up export rows: a shuffled header, every missing-value token, a quoted comma, text
 # 'none' that must stay, and a column the schema does not declare.
@@ -86,3 +86,12 @@ def test_profile_columns_matches_counts(spark, data_dir):
     assert got[("website_sessions", "created_at")].data_type == "timestamp_ntz"
     completeness = column_completeness(read_shop_tables(spark, folder).as_dict())
     assert completeness.columns == ["table_name", "column_name", "rows", "non_null"]
+
+
+def test_publish_to_catalog_and_read_back(spark, data_dir):
+    tables = read_shop_tables(spark, os.path.join(data_dir, "sf0.001")).as_dict()
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_published")
+    report = {r.table_name: r.row_count for r in publish_tables(tables, "shop_published", catalog=True).collect()}
+    back = read_catalog_tables(spark, "shop_published")
+    for name, df in back.as_dict().items():
+        assert df.count() == report[name] == tables[name].count()
