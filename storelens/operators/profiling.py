@@ -165,3 +165,18 @@ SELECT CASE
        CAST(COUNT(*) AS BIGINT) AS row_count
 FROM website_sessions GROUP BY 1
 """
+
+
+def _profile_sql() -> str:
+    from storelens.sources.schemas import SHOP_TABLES
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"CAST(COUNT(*) AS BIGINT) AS row_count, CAST(COUNT({f.name}) AS BIGINT) AS non_null FROM {t}"
+        for t, (schema, _) in SHOP_TABLES.items()
+        for f in schema.fields
+    ]
+    return _sql_union(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()

@@ -30,7 +30,7 @@ from storelens.sources.schemas import SHOP_TABLES
 from storelens.sources.tables import read_shop_tables, read_table
 from storelens.streaming import pageviews as pageview_streams
 from storelens.streaming import scorecard as scorecard_streams
-from storelens.streaming.common import read_stream
+from storelens.streaming.common import table_stream
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -403,7 +403,7 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema, _ = SHOP_TABLES[name]
-    return read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+    return table_stream(spark, folder, name, schema)
 
 
 def ingest_pageview_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,16 @@ def read_stream(
     return reader.parquet(directory)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table `<folder>/<name>.parquet` as a file stream, whether it is one file or a folder.
+
+    A plain file path is refused by the file source, and a folder path cannot take a file-name
+    filter; a one-name glob (the last letter in brackets) matches exactly that name in both
+    layouts.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
 def replace_table(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer that replaces the Parquet table at `path` with each batch."""
 
