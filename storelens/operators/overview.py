@@ -13,15 +13,22 @@ from storelens.functions.numeric import MONEY_TYPE, ratio
 def executive_kpis(sessions: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row: sessions, orders, revenue, conversion, revenue per session, item gross profit.
 
-    Three single-row aggregates, one scan per table, joined as one-row frames.
+    The three tables are stacked as narrow rows and summed by one aggregation, so each scan
+    folds into a partial aggregate in its own tasks and only one row per task is shuffled.
     """
-    s = sessions.agg(F.count(F.lit(1)).alias("sessions"))
-    o = orders.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("price_usd").cast(MONEY_TYPE).alias("revenue"),
+    session_rows = sessions.select(F.lit(1).alias("session_row"))
+    order_rows = orders.select(F.lit(1).alias("order_row"), F.col("price_usd").alias("order_price"))
+    item_rows = items.select((F.col("price_usd") - F.col("cogs_usd")).alias("item_profit"))
+    rows = session_rows.unionByName(order_rows, allowMissingColumns=True).unionByName(
+        item_rows, allowMissingColumns=True
     )
-    i = items.agg(F.sum(F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_TYPE).alias("gross_profit"))
-    return s.crossJoin(o).crossJoin(i).select(
+    totals = rows.agg(
+        F.count("session_row").alias("sessions"),
+        F.count("order_row").alias("orders"),
+        F.sum("order_price").cast(MONEY_TYPE).alias("revenue"),
+        F.sum("item_profit").cast(MONEY_TYPE).alias("gross_profit"),
+    )
+    return totals.select(
         "sessions",
         "orders",
         "revenue",
