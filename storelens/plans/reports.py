@@ -339,6 +339,11 @@ def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.user_cohort_retention(s)
 
 
+def user_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """cohort_month, months_since, cohort_users, revenue, cumulative_revenue, revenue_per_user."""
+    return cohorts.user_lifetime_value(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
 # Trends
 
 
