@@ -1,4 +1,4 @@
-"""Product revenue, basket value, monthly product mix and margin.
+"""Product revenue, basket value, monthly product mix, margin and cross-sell.
 
 Items are aggregated per product before the product list is joined, so the join is between
 two small per-product tables. The distinct order count per product is planned by Spark as an
@@ -80,6 +80,40 @@ def product_margin(items: DataFrame, products: DataFrame, cost: str = "cogs_usd"
     return out.orderBy(F.desc("orders_with_product"), "product_id")
 
 
+
+def product_cross_sell(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """How often each product is added to orders of each primary product.
+
+    One row per (primary_product_id, cross_sell_product_id) that occurs: primary_orders (orders
+    whose primary product it is), cross_sell_orders (those orders holding the cross-sell product
+    as a non-primary item, each order once) and cross_sell_rate, their ratio. A product added
+    again as a non-primary item of its own primary order counts as its own cross-sell.
+
+    Non-primary items are first reduced to distinct (order, product) pairs, with a partial
+    aggregate before the shuffle, so an order with very many items becomes at most one row per
+    product before it meets the orders. Each item row yields at most one pair: the work grows
+    with the items, never with pairs of items.
+    """
+    added = items.where(F.col("is_primary_item") == 0).select("order_id", "product_id").distinct()
+    primary = orders.select("order_id", "primary_product_id")
+    pairs = (
+        added.join(primary, "order_id", "inner")
+        .groupBy("primary_product_id", F.col("product_id").alias("cross_sell_product_id"))
+        .agg(F.count(F.lit(1)).alias("cross_sell_orders"))
+    )
+    primary_orders = primary.groupBy("primary_product_id").agg(F.count(F.lit(1)).alias("primary_orders"))
+    return (
+        pairs.join(primary_orders, "primary_product_id", "inner")
+        .select(
+            "primary_product_id",
+            "cross_sell_product_id",
+            "primary_orders",
+            "cross_sell_orders",
+            ratio("cross_sell_orders", "primary_orders").alias("cross_sell_rate"),
+        )
+        .orderBy("primary_product_id", F.desc("cross_sell_orders"), "cross_sell_product_id")
+    )
+
 # Check SQL (DuckDB, tables registered as views under their own names): an independent
 # statement of what each analysis above returns, used by the tests.
 PRODUCT_REVENUE_SQL = """
@@ -126,3 +160,13 @@ SELECT *,
                         // (2 * abs(CAST(revenue * 100 AS HUGEINT))) AS DOUBLE) / 10000 END AS margin_rate
 FROM g
 """
+
+PRODUCT_CROSS_SELL_SQL = """
+WITH added AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE is_primary_item = 0),
+p AS (SELECT primary_product_id, CAST(COUNT(*) AS BIGINT) AS primary_orders FROM store_orders GROUP BY 1)
+SELECT o.primary_product_id, a.product_id AS cross_sell_product_id, p.primary_orders,
+       CAST(COUNT(*) AS BIGINT) AS cross_sell_orders,
+       CAST(COUNT(*) AS DOUBLE) / p.primary_orders AS cross_sell_rate
+FROM added a JOIN store_orders o USING (order_id) JOIN p ON p.primary_product_id = o.primary_product_id
+GROUP BY o.primary_product_id, a.product_id, p.primary_orders
+"""

@@ -208,6 +208,11 @@ def product_margin(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_margin(*_t(spark, folder, "order_items", "products"))
 
 
+def product_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of each primary product that added each product as a non-primary item, and the rate."""
+    return products.product_cross_sell(*_t(spark, folder, "store_orders", "order_items"))
+
+
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One row: sessions, orders, revenue, conversion, revenue per session, item gross profit."""
     return overview.executive_kpis(*_t(spark, folder, "website_sessions", "store_orders", "order_items"))
