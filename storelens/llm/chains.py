@@ -8,6 +8,7 @@ recursion, with as many array steps as a block has tokens plus a text has blocks
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,12 +31,18 @@ class ChainSums:
 
 
 def sum_chains(
-    weights: np.ndarray, lengths: np.ndarray, start: np.ndarray, step: np.ndarray, posteriors: bool = False
+    weights: np.ndarray,
+    lengths: np.ndarray,
+    start: np.ndarray,
+    step: np.ndarray,
+    posteriors: bool = False,
+    share: Callable[[np.ndarray], np.ndarray] = np.ones_like,
 ) -> ChainSums:
     """Sum over state paths z0 z1 .. zn of start[z0] * prod step[z(t-1), z(t)] * weights[t, z(t)].
 
     `weights` holds the tokens of all sequences in a row, `lengths` the tokens per sequence.
-    An empty sequence sums to sum(start).
+    An empty sequence sums to sum(start). `share` maps the log totals to the weight with which each
+    sequence counts in the summed `moves` and `first`.
     """
     states, count = len(start), len(lengths)
     lengths = np.asarray(lengths, np.int64)
@@ -86,6 +93,7 @@ def sum_chains(
     if not posteriors:
         return ChainSums(log_total)
 
+    counted = share(log_total)
     behind = np.ones((count, states))
     leaving = np.empty((len(order), states))
     for j in range(len(chained) - 1, -1, -1):
@@ -95,7 +103,7 @@ def sum_chains(
         back = np.einsum("dij,dj->di", product[at], behind[docs])
         behind[docs] = back / back.max(axis=1)[:, None]
     first = start * behind
-    first = (first / first.sum(axis=1)[:, None]).sum(axis=0)
+    first = (first * (counted / first.sum(axis=1))[:, None]).sum(axis=0)
 
     # Inside the blocks: forwards from what enters, then backwards from what leaves.
     forward = np.empty((BLOCK + 1, len(order), states))
@@ -104,6 +112,7 @@ def sum_chains(
         m = running[t]
         now = (forward[t, :m] @ step) * weights[begin[:m] + t]
         forward[t + 1, :m] = now / now.sum(axis=1)[:, None]
+    by_block = counted[owner[order]]
     tags, moves = np.empty((len(weights), states)), np.zeros((states, states))
     for t in range(BLOCK - 1, -1, -1):
         m = running[t]
@@ -113,6 +122,6 @@ def sum_chains(
         pulled = weights[begin[:m] + t] * seen
         back = pulled @ step.T
         norm = (forward[t, :m] * back).sum(axis=1)
-        moves += step * (forward[t, :m].T @ (pulled / norm[:, None]))
+        moves += step * (forward[t, :m].T @ (pulled * (by_block[:m] / norm)[:, None]))
         leaving[:m] = back / back.max(axis=1)[:, None]
     return ChainSums(log_total, tags, moves, first)

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, language_model, mixing, sharding, url_filters
+from storelens.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    sharding,
+    toxicity,
+    url_filters,
+)
 
 SHARDS = 16
 URL_RULES = (
@@ -85,3 +95,37 @@ def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id among its near duplicates."""
+    groups = near_duplicates.find_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document's text, learned from two thirds of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 3) == 1
+    found = language_id.identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out)
+    found = toxicity.find_toxicity(docs.select("doc_id", "text"), labelled)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxic_spans",
+    )
