@@ -142,7 +142,7 @@ def _scan_piece(texts: pa.StringArray, automaton: ItemAutomaton, known: pa.Strin
             if doc not in hits:
                 hits[doc] = np.zeros(coded.lengths[doc] + 2, np.int8)
             hits[doc][first - starts[doc] + a + 1 : first - starts[doc] + b + 2] = 1
-            items[doc] |= found
+            items[doc] |= found - {None}
     rows = []
     for doc, words in enumerate(coded.lengths.tolist()):
         if doc in hits:
@@ -174,7 +174,7 @@ def _merge(before: pa.Array, now: pa.Array) -> pa.Array:
 def _item_groups(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, str]]]:
     """The items in groups that fit one automaton, fetched group by group."""
     group, words = [], 0
-    for r in items.select(F.col(item_id).cast("string").alias("i"), F.col(text).alias("t")).dropna().toLocalIterator():
+    for r in items.select(F.col(item_id).cast("string").alias("i"), F.col(text).alias("t")).dropna(subset="t").toLocalIterator():
         size = len(r["t"]) // 2 + 1  # words at most
         if group and words + size > AUTOMATON_WORDS:
             yield group
@@ -193,8 +193,8 @@ def find_leaks(
 
     A leak is a run of `window` consecutive words of an item, or a whole item with fewer words.
     Case (A-Z) and ASCII punctuation do not count. Null and empty texts have no words and no
-    leaks; items without an id or without words are ignored; items that share an id count as
-    one. Test sets that exceed one automaton are read in groups, one pass over the texts each.
+    leaks. Items without words are ignored, items without an id are searched for but not listed,
+    and items that share an id count as one. Test sets that exceed one automaton are read in groups, one pass over the texts each.
     """
     docs = docs.withColumn(column, F.lit(None).cast(LEAK_TYPE))
     groups = list(_item_groups(items, item_id, item_text)) or [[]]

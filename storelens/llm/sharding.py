@@ -49,6 +49,7 @@ def shuffle_into_shards(
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 64
     docs = docs.drop("shard", "slot", "_bucket", "_place")
+    names = docs.columns
     docs = docs.withColumn("shard", shard_of(F.col(key), shards, seed))
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
@@ -81,5 +82,5 @@ def shuffle_into_shards(
     return (
         written.join(F.broadcast(offsets), ["shard", "_bucket"])
         .withColumn("slot", F.col("_offset") + F.col("_place"))
-        .drop("_bucket", "_place", "_offset")
+        .select(*names, "shard", "slot")
     )

@@ -30,10 +30,10 @@ class UrlRule:
     verdict: str
 
     def regex(self) -> str:
-        """Matches the text `host path` of a URL, host in lower case."""
+        """Matches host and path of a URL, written in a row; the host is in lower case."""
         host, slash, path = self.pattern.partition("/")
-        wild = ".*".join(re.escape(part) for part in (slash + path).split("*"))
-        return rf"(?s)(?:[^ ]*\.)?{re.escape(host.translate(str.maketrans(_UPPER, _LOWER)))} {wild}"
+        wild = ".*".join(re.escape(part) for part in path.split("*"))
+        return rf"(?s)(?:[^/]*\.)?{re.escape(host.translate(str.maketrans(_UPPER, _LOWER)))}" + (f"/{wild}" if slash else r"(?:/|\Z)")
 
     def tokens(self) -> set[str]:
         """Whole tokens of every URL that the rule matches."""
@@ -86,8 +86,7 @@ class RuleIndex:
             candidates = set(self.always)
             for token in set(_TOKEN.findall(host)) | set(_TOKEN.findall(path)):
                 candidates.update(self.by_token.get(token, ()))
-            text = f"{host} {path}"
-            return next((n for n in sorted(candidates) if compiled[n].match(text)), None)
+            return next((n for n in sorted(candidates) if compiled[n].match(host + path)), None)
 
         return match
 
