@@ -20,7 +20,7 @@ from storelens.llm.storage import stored
 
 # The seeded order of a pattern is cut into slices by the first bits of a 64-bit hash; only one
 # slice is then sorted to find the exact place where the pattern's extra words run out.
-SLICE_BITS = 16
+SLICE_BITS = 12
 # Size classes per power of two from which single documents are picked to close the last gap.
 FILL_CLASSES = 8
 
