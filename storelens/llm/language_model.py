@@ -27,14 +27,14 @@ from storelens.llm.words import CodedWords, pieces, split_words
 STATES = 4
 ENDINGS = 1 << 14
 # Texts whose words the first guess of the states is fitted on; all later counts use every text.
-FIRST_GUESS_PARTS = 4
+FIRST_GUESS_PARTS = 3
 FIRST_GUESS_ROUNDS = 12
 ROUNDS = 2
 # Words that each state is taken to have seen in the overall proportions.
 SMOOTHING = 100.0
 # The end of a text counts as a word. No split word holds a space.
 END = " "
-_PART_BYTES = 4 << 20
+_PART_BYTES = 6 << 20
 
 # One row per part: texts (ids, train, lengths and word codes) and distinct words (their texts,
 # endings and counts in the training texts).
@@ -67,7 +67,7 @@ def _with_ends(coded: CodedWords) -> tuple[np.ndarray, np.ndarray, pa.StringArra
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, train, text) to parts of about 4 MB of text with coded words."""
+    """Rows (id, train, text) to parts of about 6 MB of text with coded words."""
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
@@ -206,17 +206,19 @@ def score_texts(
     parts = stored(rows.mapInArrow(_encode, _PART_DDL), "coded-texts")
 
     # The corpus counts of every distinct word, brought back to the parts that use it.
+    # A word's ending is sent along only once, from the first part that has it, to add up each ending.
     word = Window.partitionBy("word")
+    once = F.when(F.min("part").over(word) == F.col("part"), F.col("ending")).otherwise(-1)
     counted = stored(
         parts.select("part", F.posexplode(F.arrays_zip("words", "endings", "counts")).alias("at", "w"))
         .select("part", "at", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.counts").alias("n"))
-        .select("part", "at", "ending", F.sum("n").over(word).alias("total"), (F.min("part").over(word) == F.col("part")).alias("first"))
+        .select("part", "at", once.alias("ending"), F.sum("n").over(word).alias("total"))
         .groupBy("part")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "ending", "total", "first"))).alias("found")),
+        .agg(F.sort_array(F.collect_list(F.struct("at", "ending", "total"))).alias("found")),
         "word-counts",
     )
     known = (
-        counted.select(F.explode("found").alias("w")).where("w.first and w.total > 0")
+        counted.select(F.explode("found").alias("w")).where("w.ending >= 0 and w.total > 0")
         .groupBy("w.ending").agg(F.count(F.lit(1)).alias("types"), F.sum("w.total").alias("tokens")).collect()
     )
     tokens, types = sum(r["tokens"] for r in known), sum(r["types"] for r in known)
