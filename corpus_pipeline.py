@@ -20,9 +20,7 @@ from storelens.llm.storage import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity tagger, learned from the labelled ones, does not reject."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.find_toxicity(docs, labelled)
+    scored = toxicity.find_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
 

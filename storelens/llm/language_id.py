@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import hashed_sample
 from storelens.llm.words import pieces, split_words
 
 ORDER = 4
@@ -205,13 +206,8 @@ def identify_languages(
     than nearly all texts of their predicted language's kind do. Without labelled texts, every
     row is `und`. Rows with a null text or language are not learned from.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-        .dropna(subset=["text", "lang"])
-        .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= documents)
-    )
+    known = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    chosen = hashed_sample(known.dropna(subset=["text", "lang"]), "lang", "id", documents)
     fitted = chosen.where("nth % 10 <> 1 or nth = 1").select(
         "lang", F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+")).alias("word")
     )

@@ -122,9 +122,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = fold("doc_id", 4) == 2
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out)
-    found = toxicity.find_toxicity(docs.select("doc_id", "text"), labelled)
+    labels = _table(spark, folder, "labels").where(~held_out)
+    found = toxicity.find_toxicity(docs.select("doc_id", "text"), labels)
     return found.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxic_spans",

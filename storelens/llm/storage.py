@@ -1,8 +1,9 @@
-"""Intermediate tables of the text operators, kept where every executor can read them."""
+"""Intermediate tables of the text operators, kept where every executor can read them, and samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from storelens.session import new_work_folder
 
@@ -16,3 +17,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = new_work_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def hashed_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """Up to `most` rows of each group, those with the smallest hashes of `key`, numbered in `nth` from 1.
+
+    Each group's size tells below which hash its chosen rows must lie. So hardly more rows than
+    those are sent on, however large a group is. There must be few enough groups to broadcast.
+    """
+    # Six standard deviations more than wanted, so that enough are below the mark.
+    share = (most + 6 * most**0.5 + 10) / F.col("_rows")
+    mark = F.xxhash64(key)
+    counts = F.broadcast(rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")))
+    below = rows.join(counts, group).where(mark / F.lit(2.0**63) <= 2 * share - 1).drop("_rows")
+    nth = F.row_number().over(Window.partitionBy(group).orderBy(mark, key))
+    return below.withColumn("nth", nth).where(F.col("nth") <= most)

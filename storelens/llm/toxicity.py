@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.chains import sum_chains
+from storelens.llm.storage import hashed_sample, stored
 from storelens.llm.words import BY_PUNCTUATION, CodedWords, pieces, split_words
 
-# Bytes of text per class (clean, toxic) that the field is fitted on; whole documents only.
+# The field is fitted on whole documents, at most so many bytes and documents per class (clean, toxic)
+# and none longer than LONGEST_FITTED bytes.
 FITTED_BYTES = 5_000_000
-_FITTED_DOCUMENTS = 20_000
+FITTED_DOCUMENTS = 5_000
+LONGEST_FITTED = 200_000
 THRESHOLD = 0.3
 ROUNDS = 30
 # A word is described by its first bytes, its last bytes and itself, hashed to this many features.
@@ -120,31 +123,45 @@ def fit_field(coded: CodedWords, toxic: np.ndarray, importance: np.ndarray, roun
     return field
 
 
-def _fitting_sample(labelled: DataFrame, label: int, size: int) -> pa.Table:
-    """Whole documents of one label, in the order of a hash, up to `size` bytes."""
-    some = labelled.where(F.col("label") == label).orderBy("order").limit(_FITTED_DOCUMENTS)
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy("order", "text").rowsBetween(Window.unboundedPreceding, 0))
-    return some.withColumn("so_far", so_far).where(F.col("so_far") <= size).select("text").toArrow()
+def _fitting_sample(docs: DataFrame, labels: DataFrame, fitted_bytes: int) -> tuple[dict[int, pa.StringArray], dict[int, int]]:
+    """Texts to fit on and the number of labelled documents, by label.
+
+    `docs` has id and text, `labels` id and label. Only ids and sizes meet the labels; the
+    texts are fetched for the chosen documents alone.
+    """
+    sized = docs.select("id", F.octet_length("text").alias("size")).where(F.col("size").between(1, LONGEST_FITTED))
+    labelled = stored(sized.join(labels.where("label in (0, 1)"), "id"), "labelled")
+    totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("nth"))
+    chosen = hashed_sample(labelled, "label", "id", FITTED_DOCUMENTS).withColumn("so_far", so_far)
+    chosen = chosen.where(F.col("so_far") <= fitted_bytes).groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.join(F.broadcast(chosen), "id").groupBy("label", "id").agg(F.min("text").alias("text")).orderBy("id").toArrow()
+    text, label = texts["text"].combine_chunks().cast(pa.string()), texts["label"].to_numpy()
+    return {kind: text.filter(pa.array(label == kind)) for kind in (0, 1)}, totals
 
 
 def find_toxicity(
-    docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", fitted_bytes: int = FITTED_BYTES
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+    fitted_bytes: int = FITTED_BYTES,
 ) -> DataFrame:
     """All rows with `toxicity` (0 to 1) and `toxic_spans`, the character ranges to blame.
 
-    The field is fitted on `labelled`, whose column `label` is 1 for toxic and 0 for clean texts,
-    on up to `fitted_bytes` of whole texts per label. A text's toxicity is the probability that
-    any of its words is toxic; spans are given from THRESHOLD on, for the words that are more
-    likely toxic than not, or else the likeliest one. Null and empty texts score 0. Without
-    labelled texts of both kinds every text scores 0. New columns replace ones so named.
+    The field is fitted on the documents whose id is in `labels`, with `label` 1 for toxic and 0 for
+    clean ones, on up to `fitted_bytes` of whole texts per label. A text's toxicity is the
+    probability that any of its words is toxic; spans are given from THRESHOLD on, for the words
+    that are more likely toxic than not, or else the likeliest one. Null and empty texts score 0.
+    Without labelled texts of both kinds every text scores 0. Documents that share an id are
+    learned from once, as toxic if any label says so. New columns replace ones so named.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    rows = rows.where("text <> ''").withColumn("order", F.xxhash64("text"))
-    totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    samples = [_fitting_sample(rows, kind, fitted_bytes)["text"].combine_chunks().cast(pa.string()) for kind in (0, 1)]
-    if not all(len(s) for s in samples):
+    samples, totals = _fitting_sample(
+        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")),
+        labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")),
+        fitted_bytes,
+    )
+    if not all(len(s) for s in samples.values()):
         none = F.array().cast("array<struct<start:int,end:int>>")
         return docs.withColumns({"toxicity": F.lit(0.0), "toxic_spans": none})
+    samples = list(samples.values())
     toxic = np.repeat([0, 1], [len(s) for s in samples])
     # The sample's labels count as often as they occur among all labelled texts.
     share = np.array([totals[kind] / len(samples[kind]) for kind in (0, 1)])
