@@ -59,37 +59,43 @@ def _grams(points: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarr
 @dataclass
 class CharacterModels:
     """Per n-gram length: sorted hashes and log probabilities by language; and, for the n-grams
-    as histories, the log weight that goes to the next shorter one."""
+    as histories, the log weight that goes to the next shorter one. log_unseen: that of each
+    character that a language never has."""
 
     languages: list[str]
     hashes: list[np.ndarray]
     log_prob: list[np.ndarray]
     log_rest: list[np.ndarray]
+    log_unseen: np.ndarray
     scale: float = 1.0
     rejected_above: float = np.inf
 
     def word_costs(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log cost of each word by language, and its characters with the closing space."""
+        cost, lengths = self.character_costs(words)
+        return np.add.reduceat(cost, np.cumsum(lengths) - lengths, axis=0) if len(lengths) else cost, lengths
+
+    def character_costs(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for each character of the words and their closing spaces, in a row."""
         points, lengths = _characters(words)
         grams = _grams(points, lengths, len(self.hashes))
         cost = np.zeros((len(points), len(self.languages)), np.float32)
         # A history is the n-gram that ends one character earlier; before a word it is all spaces.
         open_rows = np.arange(len(points))
-        starts = np.cumsum(lengths) - lengths
         first = np.zeros(len(points), bool)
-        first[starts] = True
+        first[np.cumsum(lengths) - lengths] = True
         spaces = _grams(np.array([32], np.uint64), np.array([1]), len(self.hashes))
         for n in range(len(self.hashes) - 1, -1, -1):
             at, found = _look_up(self.hashes[n], grams[n][open_rows])
             cost[open_rows[found]] -= self.log_prob[n][at[found]]
             open_rows = open_rows[~found]
             if n == 0:
-                cost[open_rows] += np.log(CHARACTERS)
+                cost[open_rows] -= self.log_unseen
             elif len(open_rows):
                 history = np.where(first[open_rows], spaces[n - 1][0], grams[n - 1][open_rows - 1])
                 at, found = _look_up(self.hashes[n - 1], history)
                 cost[open_rows[found]] -= self.log_rest[n - 1][at[found]]
-        return np.add.reduceat(cost, starts, axis=0) if len(starts) else cost, lengths
+        return cost, lengths
 
 
 def _look_up(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +126,7 @@ def fit_models(words: pa.Table, order: int = ORDER) -> CharacterModels:
         if n == 0:
             total, kinds = counts.sum(axis=0), (counts > 0).sum(axis=0)
             below, rest = 1 / CHARACTERS, DISCOUNT * kinds / np.maximum(total, 1)
+            log_unseen = np.log(rest * below).astype(np.float32)
         else:
             history = np.where(first[some], spaces[n - 1][0], grams[n - 1][some - 1])
             which, known = _look_up(hashes[n - 1], history)
@@ -136,7 +143,7 @@ def fit_models(words: pa.Table, order: int = ORDER) -> CharacterModels:
         hashes.append(keys)
         log_prob.append(np.log(prob).astype(np.float32))
     log_rest.append(np.zeros((0, len(languages)), np.float32))
-    return CharacterModels(languages, hashes, log_prob, log_rest)
+    return CharacterModels(languages, hashes, log_prob, log_rest, log_unseen)
 
 
 class TextCosts:

@@ -121,7 +121,7 @@ class ExpectedCounts:
         no mass and keep the factor 1.
         """
         emitted = self.endings + SMOOTHING * mass[:, None]
-        emitted /= emitted.sum(axis=0)
+        emitted /= np.maximum(emitted.sum(axis=0), 1e-300)
         step = self.step + 1.0
         start = self.start + 1.0
         prefer = np.divide(emitted, mass[:, None], out=np.ones_like(emitted), where=mass[:, None] > 0)
