@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def fingerprints(texts: pa.StringArray, shingle: int = SHINGLE_WORDS) -> np.ndar
     lengths, starts = coded.lengths, coded.starts
     words = coded.vocabulary.take(pa.array(coded.codes)).cast(pa.binary())
     sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1])
-    joined = b" ".join(words.to_pylist())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
     begins = np.cumsum(sizes + 1) - sizes - 1
     ends = begins + sizes
 

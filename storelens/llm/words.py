@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; longer batches are cut between rows, never inside a text.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 
 def _byte_map(separators: bytes) -> np.ndarray:
