@@ -4,8 +4,12 @@
     python -m storelens run channel_summary /data/shop --show 20
     python -m storelens run funnel_dropoff /data/shop --output /data/reports/funnel
 
-`--output` writes the result as Parquet (replacing what is there); `--show` prints rows. The
-session comes from `spark-submit` settings when run that way, or is a local one otherwise.
+    python -m storelens run streaming_daily_traffic /data/shop --target /data/live/traffic
+
+`--output` writes the result as Parquet (replacing what is there); `--show` prints rows. Reports that
+keep tables or a checkpoint take `--target`, the folder for them: a rerun replaces the tables, and a
+streaming report reads only the files that came since. Master and settings are those of
+`spark-submit`; without it, Spark runs on this machine.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet for the six shop tables")
     run.add_argument("--output", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--target", help="folder in which a writing report keeps its tables and checkpoint")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -44,10 +49,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from storelens.session import build_session
-
-    spark = SparkSession.getActiveSession() or build_session()
-    df = getattr(reports, args.report)(spark, args.folder)
+    report = getattr(reports, args.report)
+    options = {"target": args.target} if args.target else {}
+    if options.keys() - inspect.signature(report).parameters.keys():
+        parser.error(f"{args.report} keeps no tables, so it takes no --target")
+    df = report(SparkSession.builder.appName("storelens").getOrCreate(), args.folder, **options)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     if args.show or not args.output:

@@ -19,16 +19,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: str | Column) -> Column:
-    """A money column as decimal(18,2)."""
-    return _col(c).cast(MONEY_TYPE)
-
-
-def money_sum(c: str | Column) -> Column:
-    """Exact sum of a money column, as decimal(18,2); NULL over no rows."""
-    return F.sum(_col(c)).cast(MONEY_TYPE)
-
-
 def cents(c: str | Column) -> Column:
     """A two-place money value as a whole number of cents (decimal(38,0), exact)."""
     return (_col(c).cast(MONEY_TYPE) * F.lit(100)).cast(_WIDE_INT)

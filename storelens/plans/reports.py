@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import (
     approx,
+    attribution,
     channels,
     cleaning,
     cohorts,
@@ -19,15 +20,17 @@ from storelens.operators import (
     overview,
     products,
     profiling,
+    reconciliation,
     refunds,
+    spend,
     trends,
     validation,
 )
-from storelens.plans import load_job
+from storelens.plans import load_job, session_mart
 from storelens.session import new_work_folder
 from storelens.sources import publish
 from storelens.sources.schemas import SHOP_TABLES
-from storelens.sources.tables import read_shop_tables, read_table
+from storelens.sources.tables import read_marketing_spend, read_shop_tables, read_table
 from storelens.streaming import pageviews as pageview_streams
 from storelens.streaming import scorecard as scorecard_streams
 from storelens.streaming.common import table_stream
@@ -318,6 +321,42 @@ def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return validation.cardinality_profile(*_t(spark, folder, "store_orders", "website_pageviews"))
 
 
+def reconcile_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose price, cost, item count or refunds disagree with their items."""
+    return reconciliation.reconcile_order_records(*_t(spark, folder, "store_orders", "order_items", "order_item_refunds"))
+
+
+# Spend and attribution
+
+
+def channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and gross profit per dollar of ad spend, for each channel group and campaign."""
+    tables = _t(spark, folder, "website_sessions", "store_orders")
+    return spend.channel_return_on_spend(*tables, read_marketing_spend(spark, folder))
+
+
+def acquisition_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and profit of each month's new visitors per channel, and the months to pay back."""
+    tables = _t(spark, folder, "website_sessions", "store_orders")
+    return spend.acquisition_payback(*tables, read_marketing_spend(spark, folder))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Order revenue per channel group by first, last and every visit that led to it."""
+    return attribution.channel_attribution(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+def revenue_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue change split into traffic, channel mix, conversion and order value."""
+    return attribution.revenue_growth_drivers(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+def page_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors go next from each page, and where they leave."""
+    (pv,) = _t(spark, folder, "website_pageviews")
+    return funnels.page_flow(pv)
+
+
 # Approximate, cohort and forecast
 
 
@@ -390,25 +429,31 @@ def weekly_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_conversion_trend(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
-# Loading and publishing. Output goes to a new folder under the session's shared folder
-# (spark.checkpoint.dir), so every run writes its own copy.
+# Loading and publishing. `target` is the folder to keep the tables in; a rerun replaces them. Left
+# out, each run writes to a new folder under the session's shared one (spark.checkpoint.dir).
 
 
-def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_shop_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run the whole load job; returns table_name, row_count of the published tables."""
-    target = new_work_folder(spark, "shop-load")
+    target = target or new_work_folder(spark, "shop-load")
     return load_job.load_shop_tables(read_shop_tables(spark, folder), target).tables
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish cleaned tables to a new folder; returns table_name, row_count read back."""
-    target = new_work_folder(spark, "shop-publish")
+def publish_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the cleaned tables; returns table_name, row_count read back."""
+    target = target or new_work_folder(spark, "shop-publish")
     return publish.publish_tables(load_job.cleaned_tables(read_shop_tables(spark, folder)), target)
 
 
-# Streaming jobs. The table's Parquet file in the folder is read as a file stream; each run
-# keeps its checkpoint and result tables in a new folder under the shared folder, and returns
-# the result once all available input has been processed.
+def build_session_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish one wide row per session for dashboards, and return it."""
+    target = target or new_work_folder(spark, "session-mart")
+    return session_mart.build_session_mart(read_shop_tables(spark, folder), target).sessions
+
+
+# Streaming jobs. Each table in the folder is read as a file stream, and the result is returned once
+# all its files are processed. `target` keeps the result tables and the checkpoint, so that the next
+# run reads only new files; left out, a run starts anew in a folder of its own.
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -416,34 +461,25 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table_stream(spark, folder, name, schema)
 
 
-def ingest_pageview_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the page-view file into an analysis table, one row per distinct page view id."""
-    work = new_work_folder(spark, "pageview-ingest")
-    return pageview_streams.run_ingest(
-        _stream(spark, folder, "website_pageviews"), f"{work}/pageviews", f"{work}/checkpoint"
-    )
+def ingest_pageview_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the page views into an analysis table, one row per distinct page view id."""
+    work = target or new_work_folder(spark, "pageview-ingest")
+    return pageview_streams.run_ingest(_stream(spark, folder, "website_pageviews"), f"{work}/pageviews", f"{work}/checkpoint")
 
 
-def streaming_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_traffic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Daily distinct page views and sessions, kept current from the page-view stream."""
-    work = new_work_folder(spark, "daily-traffic")
-    return pageview_streams.run_daily_traffic(
-        _stream(spark, folder, "website_pageviews"), f"{work}/counts", f"{work}/checkpoint"
-    )
+    work = target or new_work_folder(spark, "daily-traffic")
+    return pageview_streams.run_daily_traffic(_stream(spark, folder, "website_pageviews"), f"{work}/counts", f"{work}/checkpoint")
 
 
-def streaming_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_funnel_dropoff(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole-site funnel row, kept current from the page-view stream."""
-    work = new_work_folder(spark, "funnel")
+    work = target or new_work_folder(spark, "funnel")
     return pageview_streams.run_funnel(_stream(spark, folder, "website_pageviews"), f"{work}/steps", f"{work}/checkpoint")
 
 
-def streaming_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_channel_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The channel scorecard, kept current from the session and order streams."""
-    work = new_work_folder(spark, "channel-scorecard")
-    return scorecard_streams.run_channel_scorecard(
-        _stream(spark, folder, "website_sessions"),
-        _stream(spark, folder, "store_orders"),
-        _stream(spark, folder, "website_sessions"),
-        work,
-    )
+    sessions, orders = (_stream(spark, folder, name) for name in ("website_sessions", "store_orders"))
+    return scorecard_streams.run_channel_scorecard(sessions, orders, target or new_work_folder(spark, "channel-scorecard"))

@@ -1,7 +1,6 @@
 """Spark session and working-folder helpers.
 
-Analyses never create their own session: callers pass one in. `build_session` is a convenience
-for scripts and tests; on a cluster, the platform's session settings take precedence.
+Analyses never create their own session: callers pass one in.
 """
 
 from __future__ import annotations
@@ -18,14 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these analyses: AQE on, UTC, no web UI; `conf` adds settings."""
+    """A session on this machine, for scripts and tests: UTC, no web UI; `conf` adds settings.
+
+    Jobs submitted to a cluster use `SparkSession.builder.getOrCreate()`, which keeps its settings.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("storelens")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw shop tables.
+"""Declared schemas of the six raw shop tables and of the ad spend ledger.
 
 Money is decimal(10,2) as the shop writes it; analyses widen sums to decimal(18,2). Timestamps
 carry no zone. Extra columns in a source are passed through by the readers.
@@ -77,6 +77,17 @@ PRODUCTS = T.StructType(
     ]
 )
 
+MARKETING_SPEND = T.StructType(
+    [
+        T.StructField("marketing_spend_id", T.LongType()),
+        T.StructField("spend_date", T.DateType()),
+        T.StructField("utm_source", T.StringType()),
+        T.StructField("utm_campaign", T.StringType()),
+        T.StructField("utm_content", T.StringType()),
+        T.StructField("spend_usd", MONEY),
+    ]
+)
+
 # Table name -> (schema, primary key column).
 SHOP_TABLES: dict[str, tuple[T.StructType, str]] = {
     "website_sessions": (WEBSITE_SESSIONS, "website_session_id"),
@@ -86,5 +97,3 @@ SHOP_TABLES: dict[str, tuple[T.StructType, str]] = {
     "order_item_refunds": (ORDER_ITEM_REFUNDS, "order_item_refund_id"),
     "products": (PRODUCTS, "product_id"),
 }
-
-TABLE_NAMES: tuple[str, ...] = tuple(SHOP_TABLES)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.sources.schemas import SHOP_TABLES
+from storelens.sources.schemas import MARKETING_SPEND, SHOP_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def read_marketing_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad spend ledger. It is no part of the shop load, so only the spend analyses read it."""
+    return spark.read.schema(MARKETING_SPEND).parquet(table_path(folder, "marketing_spend"))
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The six raw tables. Attributes are lazy DataFrames; nothing is read until an action."""

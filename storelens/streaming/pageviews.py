@@ -13,16 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.operators.funnels import funnel_report
 from storelens.plans.facts import FUNNEL_STEPS
-from storelens.streaming.common import await_all, prefer_rocksdb_state, start_append, start_complete
+from storelens.streaming.common import (
+    await_all,
+    newest_result,
+    prefer_rocksdb_state,
+    start_append,
+    start_complete,
+)
 
 ANY_STEP = "_any"
 
 
-def ingest_pageviews(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_pageviews(stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct page view (by id) to `table`, exactly once across restarts."""
     prefer_rocksdb_state(stream.sparkSession)
     distinct = stream.dropDuplicates(["website_pageview_id"])
-    return start_append(distinct, table, checkpoint, available_now)
+    return start_append(distinct, table, checkpoint, every)
 
 
 def daily_traffic_stream(stream: DataFrame) -> DataFrame:
@@ -78,18 +84,36 @@ def funnel_table(counts: DataFrame, steps: dict[str, tuple[str, ...]] = FUNNEL_S
     return funnel_report(row, steps)
 
 
+def start_daily_traffic(stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the daily counts below `table` current; `read_daily_traffic` reads them at any time."""
+    prefer_rocksdb_state(stream.sparkSession)
+    return start_complete(daily_traffic_stream(stream), table, checkpoint, every)
+
+
+def read_daily_traffic(spark: SparkSession, table: str) -> DataFrame:
+    return daily_traffic_table(newest_result(spark, table))
+
+
 def run_daily_traffic(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Bring the daily traffic table up to date with all available files and return it."""
+    await_all([start_daily_traffic(stream, table, checkpoint)])
+    return read_daily_traffic(stream.sparkSession, table)
+
+
+def start_funnel(stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the funnel's step counts below `table` current; `read_funnel` reads them at any time."""
     prefer_rocksdb_state(stream.sparkSession)
-    await_all([start_complete(daily_traffic_stream(stream), table, checkpoint)])
-    return daily_traffic_table(stream.sparkSession.read.parquet(table))
+    return start_complete(funnel_stream(stream), table, checkpoint, every)
+
+
+def read_funnel(spark: SparkSession, table: str) -> DataFrame:
+    return funnel_table(newest_result(spark, table))
 
 
 def run_funnel(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Bring the funnel up to date with all available files and return its one row."""
-    prefer_rocksdb_state(stream.sparkSession)
-    await_all([start_complete(funnel_stream(stream), table, checkpoint)])
-    return funnel_table(stream.sparkSession.read.parquet(table))
+    await_all([start_funnel(stream, table, checkpoint)])
+    return read_funnel(stream.sparkSession, table)
 
 
 def run_ingest(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:

@@ -10,7 +10,7 @@ those few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from storelens.functions.numeric import MONEY_TYPE, ratio
 from storelens.functions.tags import channel_group_from_raw
 from storelens.streaming.common import (
     await_all,
+    newest_result,
     prefer_rocksdb_state,
     read_stream,
     start_append,
@@ -28,7 +29,7 @@ from storelens.streaming.common import (
 MATCHED_ORDER_SCHEMA = "website_session_id bigint, order_id bigint, price_usd decimal(10,2), channel_group string"
 
 
-def match_orders(sessions: DataFrame, orders: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def match_orders(sessions: DataFrame, orders: DataFrame, work: str, every: str | None = None) -> StreamingQuery:
     """Append each order, with its session's channel group, once the session has arrived."""
     prefer_rocksdb_state(sessions.sparkSession)
     s = sessions.select("website_session_id", channel_group_from_raw().alias("channel_group"))
@@ -36,7 +37,7 @@ def match_orders(sessions: DataFrame, orders: DataFrame, table: str, checkpoint:
     matched = o.join(s, "website_session_id", "inner").select(
         "website_session_id", "order_id", "price_usd", "channel_group"
     )
-    return start_append(matched, table, checkpoint)
+    return start_append(matched, f"{work}/matched_orders", f"{work}/checkpoints/match", every)
 
 
 def channel_totals_stream(sessions: DataFrame, matched_orders: DataFrame) -> DataFrame:
@@ -76,19 +77,26 @@ def scorecard_table(totals: DataFrame) -> DataFrame:
     )
 
 
-def run_channel_scorecard(
-    sessions: DataFrame, orders: DataFrame, sessions_again: DataFrame, work: str
-) -> DataFrame:
+def keep_totals(sessions: DataFrame, work: str, every: str | None = None) -> StreamingQuery:
+    """Keep the totals per channel current, from the sessions and the orders matched so far."""
+    matched = read_stream(sessions.sparkSession, f"{work}/matched_orders", StructType.fromDDL(MATCHED_ORDER_SCHEMA))
+    return start_complete(channel_totals_stream(sessions, matched), f"{work}/channel_totals", f"{work}/checkpoints/totals", every)
+
+
+def start_channel_scorecard(sessions: DataFrame, orders: DataFrame, work: str, every: str = "1 minute") -> list[StreamingQuery]:
+    """Match orders and update the scorecard side by side, for as long as both queries run."""
+    return [match_orders(sessions, orders, work, every), keep_totals(sessions, work, every)]
+
+
+def read_channel_scorecard(spark: SparkSession, work: str) -> DataFrame:
+    return scorecard_table(newest_result(spark, f"{work}/channel_totals"))
+
+
+def run_channel_scorecard(sessions: DataFrame, orders: DataFrame, work: str) -> DataFrame:
     """Bring the scorecard up to date with all available files and return it.
 
-    `sessions` and `sessions_again` are two reads of the same session stream: one feeds the
-    join, the other the per-channel session counts.
+    The totals stop at what is there when they start, so all orders are matched before.
     """
-    spark = sessions.sparkSession
-    matched_table, totals_table = f"{work}/matched_orders", f"{work}/channel_totals"
-    await_all([match_orders(sessions, orders, matched_table, f"{work}/checkpoints/match")])
-    matched = read_stream(spark, matched_table, StructType.fromDDL(MATCHED_ORDER_SCHEMA))
-    await_all(
-        [start_complete(channel_totals_stream(sessions_again, matched), totals_table, f"{work}/checkpoints/totals")]
-    )
-    return scorecard_table(spark.read.parquet(totals_table))
+    await_all([match_orders(sessions, orders, work)])
+    await_all([keep_totals(sessions, work)])
+    return read_channel_scorecard(sessions.sparkSession, work)

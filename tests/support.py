@@ -16,6 +16,7 @@ SHOP_TABLES = (
     "order_items",
     "order_item_refunds",
     "products",
+    "marketing_spend",
 )
 
 
@@ -40,7 +41,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (2, f"{v:.9g}")
+        return (2, f"{v + 0.0:.9g}")  # no negative zero
     if isinstance(v, (int, decimal.Decimal)):
         return (2, f"{float(v):.9g}") if isinstance(v, decimal.Decimal) and v != v.to_integral() else (2, str(int(v)))
     if isinstance(v, dt.datetime):

@@ -4,8 +4,10 @@ stopped and restarted from its checkpoint between batches."""
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storelens.operators import channels, funnels
@@ -13,6 +15,8 @@ from storelens.sources.schemas import STORE_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_S
 from storelens.sources.tables import read_table
 from storelens.streaming import pageviews as pv_jobs
 from storelens.streaming import scorecard as sc_jobs
+from storelens.plans import reports
+from storelens.streaming import common
 from storelens.streaming.common import read_stream
 
 
@@ -87,10 +91,7 @@ def test_streaming_scorecard_with_orders_before_sessions(spark, data_dir, tmp_pa
 
     def run():
         return sc_jobs.run_channel_scorecard(
-            read_stream(spark, s_src, WEBSITE_SESSIONS),
-            read_stream(spark, o_src, STORE_ORDERS),
-            read_stream(spark, s_src, WEBSITE_SESSIONS),
-            work,
+            read_stream(spark, s_src, WEBSITE_SESSIONS), read_stream(spark, o_src, STORE_ORDERS), work
         )
 
     run()
@@ -98,3 +99,81 @@ def test_streaming_scorecard_with_orders_before_sessions(spark, data_dir, tmp_pa
     result = run()
     expected = channels.channel_summary(sessions, orders)
     assert sorted(result.collect()) == sorted(expected.collect())
+
+
+def eventually(read, expected, seconds=60):
+    """Read until the result is as expected."""
+    end = time.time() + seconds
+    while True:
+        try:
+            got = sorted(read().collect())
+        except AnalysisException:  # before the first result
+            got = None
+        if got == expected:
+            return
+        assert time.time() < end, got
+        time.sleep(0.5)
+
+
+def test_running_scorecard_and_funnel_follow_new_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    sessions, orders, views = (read_table(spark, folder, t) for t in ("website_sessions", "store_orders", "website_pageviews"))
+    s_src, o_src, v_src, work = (str(tmp_path / n) for n in ("s", "o", "v", "work"))
+    cut = F.lit("2014-01-01").cast("timestamp_ntz")
+    early = lambda df: df.where(F.col("created_at") < cut)
+    late = lambda df: df.where(F.col("created_at") >= cut)
+    for df, src in ((sessions, s_src), (orders, o_src), (views, v_src)):
+        land(early(df), src)
+    running = sc_jobs.start_channel_scorecard(read_stream(spark, s_src, WEBSITE_SESSIONS), read_stream(spark, o_src, STORE_ORDERS), work, "1 second")
+    running.append(pv_jobs.start_funnel(read_stream(spark, v_src, WEBSITE_PAGEVIEWS), f"{work}/f", f"{work}/fc", "1 second"))
+    try:
+        card, funnel = lambda: sc_jobs.read_channel_scorecard(spark, work), lambda: pv_jobs.read_funnel(spark, f"{work}/f")
+        eventually(card, sorted(channels.channel_summary(early(sessions), early(orders)).collect()))
+        eventually(funnel, funnels.funnel_dropoff(early(views)).collect())
+        for df, src in ((sessions, s_src), (orders, o_src), (views, v_src)):
+            land(late(df), src)
+        eventually(card, sorted(channels.channel_summary(sessions, orders).collect()))
+        eventually(funnel, funnels.funnel_dropoff(views).collect())
+    finally:
+        for query in running:
+            query.stop()
+
+
+def test_readers_keep_the_last_whole_result(spark, tmp_path):
+    path = str(tmp_path / "result")
+    write = common.replace_result(path)
+    write(spark.range(3), 0)
+    before = common.newest_result(spark, path)
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write(broken, 1)
+    assert common.newest_result(spark, path).count() == 3
+    write(spark.range(5), 1)
+    assert before.count() == 3 and common.newest_result(spark, path).count() == 5
+
+
+def test_lasting_target_reads_only_new_files(spark, pageviews, tmp_path):
+    folder, target = str(tmp_path / "shop"), str(tmp_path / "target")
+    first, second, third = arrivals(pageviews)
+    land(first, f"{folder}/website_pageviews.parquet")
+    reports.ingest_pageview_stream(spark, folder, target)
+    land(second.unionByName(third), f"{folder}/website_pageviews.parquet")
+    got = reports.ingest_pageview_stream(spark, folder, target)
+    assert sorted(got.collect()) == sorted(pageviews.distinct().collect())
+    offsets = [n for n in os.listdir(f"{target}/checkpoint/sources/0") if n.isdigit()]
+    assert len(offsets) == 2
+
+
+def test_chosen_state_store_is_kept(spark):
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    earlier = spark.conf.get(common.STATE_PROVIDER_CONF, None)
+    try:
+        spark.conf.set(common.STATE_PROVIDER_CONF, default)
+        common.prefer_rocksdb_state(spark)
+        assert spark.conf.get(common.STATE_PROVIDER_CONF) == default
+        spark.conf.unset(common.STATE_PROVIDER_CONF)
+        common.prefer_rocksdb_state(spark)
+        assert spark.conf.get(common.STATE_PROVIDER_CONF) == common.ROCKSDB_PROVIDER
+    finally:
+        if earlier:
+            spark.conf.set(common.STATE_PROVIDER_CONF, earlier)
