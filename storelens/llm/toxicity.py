@@ -40,7 +40,7 @@ _FOUND = pa.struct([("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 
 
 def word_features(words: pa.StringArray) -> np.ndarray:
-    """(words x features) feature numbers. A word too short for a feature has 0 there, which never counts."""
+    """(words x features) feature numbers. A word shorter than a feature's length fills it alone."""
     bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(words.buffers()[2], np.uint8) if len(words) and words.buffers()[2] else np.zeros(1, np.uint8)
     begin, end = bounds[:-1], bounds[1:]
@@ -53,8 +53,7 @@ def word_features(words: pa.StringArray) -> np.ndarray:
         return key
 
     whole = window(begin, 8) * np.uint64(31) + window(end - 8, 8) * np.uint64(17) + (end - begin).astype(np.uint64)
-    columns = [whole, np.where(end - begin > _END, window(end - _END, _END), 0)]
-    columns += [np.where(end - begin >= size, window(begin, size), 0) for size in _STARTS]
+    columns = [whole, window(end - _END, _END), *(window(begin, size) for size in _STARTS)]
     mixed = [
         np.where(c > 0, ((c + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)) | np.uint64(1), 0)
         for n, c in enumerate(columns)

@@ -30,6 +30,20 @@ def test_finds_unseen_toxic_documents_and_their_words(spark):
         assert blamed == ([w for w in ("grubnarg", "zwickelfex") if w in r["text"].lower()] if r["truth"] else [])
 
 
+def test_short_word_counts_alone_though_learned_among_others(spark):
+    rng, rows = random.Random(2), []
+    for i in range(600):
+        words = [rng.choice("shop rain garden music walks under green seven morning letters".split()) for _ in range(40)]
+        if i % 4 == 0:  # invented insults, always several at once
+            words[5:25:5] = rng.sample(["grubnarg", "zwickelfex", "plonkering", "snorfle", "vurk"], 4)
+        rows.append((i, " ".join(words)))
+    alone = [(1000, "seven green letters vurk under rain"), (1001, "seven green letters under rain")]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows + alone, "doc_id long, text string")
+    got = {r["doc_id"]: r["toxicity"] for r in find_toxicity(docs, labels).collect()}
+    assert got[1000] >= THRESHOLD > got[1001]
+
+
 def test_odd_texts(spark):
     rows = made_up_documents(300)
     extra = [(1000, None, False), (1001, "", False), (1002, "?!", False), (1003, "rain " * 200_000 + "grubnarg", True), (0, rows[0][1], True)]
