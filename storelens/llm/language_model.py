@@ -26,10 +26,8 @@ from storelens.llm.words import CodedWords, pieces, split_words
 
 STATES = 4
 ENDINGS = 1 << 14
-# Texts whose words the first guess of the states is fitted on; all later counts use every text.
-FIRST_GUESS_PARTS = 3
-FIRST_GUESS_ROUNDS = 12
-ROUNDS = 2
+# Training ends with the round that raises the texts' log likelihood by less than this a token.
+SETTLED = 1e-3
 # Words that each state is taken to have seen in the overall proportions.
 SMOOTHING = 100.0
 # The end of a text counts as a word. No split word holds a space.
@@ -106,9 +104,18 @@ class HiddenMarkovModel:
     step: np.ndarray
     prefer: np.ndarray
 
+    @classmethod
+    def random(cls, states: int, seed: int) -> HiddenMarkovModel:
+        """States that last and differ at random, for training to start from."""
+        step = np.full((states, states), 0.02 / states) + np.eye(states) * 0.98
+        return cls(np.full(states, 1 / states), step, np.random.default_rng(seed).uniform(0.5, 1.5, (ENDINGS, states)))
+
 
 @dataclass
 class ExpectedCounts:
+    """Expected visits under a model, and the texts' log likelihood over that by word frequencies alone."""
+
+    log_total: float
     start: np.ndarray
     step: np.ndarray
     endings: np.ndarray
@@ -132,7 +139,7 @@ def _expect(model: HiddenMarkovModel, endings: np.ndarray, lengths: np.ndarray)
     """One pass of Baum-Welch over coded texts."""
     found = sum_chains(model.prefer[endings], lengths, model.start, model.step, posteriors=True)
     by_ending = [np.bincount(endings, found.tags[:, k], ENDINGS) for k in range(len(model.start))]
-    return ExpectedCounts(found.first, found.moves, np.stack(by_ending, axis=1))
+    return ExpectedCounts(found.log_total.sum(), found.first, found.moves, np.stack(by_ending, axis=1))
 
 
 def _training_texts(part: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,32 +149,17 @@ def _training_texts(part: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray
     return endings[np.repeat(train, part["lengths"])], part["lengths"][train]
 
 
-def _first_guess(parts: DataFrame, mass: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
-    """States fitted on a bounded sample of parts, to start from states that differ."""
-    chosen = [r["part"] for r in parts.select("part").orderBy(F.xxhash64("part")).limit(FIRST_GUESS_PARTS).collect()]
-    sample = parts.where(F.col("part").isin(chosen)).select("train", "lengths", "codes", "endings").toArrow()
-    texts = [_training_texts(part) for part in _parts(sample.to_batches())]
-    endings = np.concatenate([e for e, _ in texts] or [np.empty(0, np.int32)])
-    lengths = np.concatenate([n for _, n in texts] or [np.empty(0, np.int64)])
-    random = np.random.default_rng(seed)
-    step = np.full((states, states), 0.02 / states) + np.eye(states) * 0.98
-    model = HiddenMarkovModel(np.full(states, 1 / states), step, random.uniform(0.5, 1.5, (ENDINGS, states)))
-    for _ in range(FIRST_GUESS_ROUNDS if len(lengths) else 0):
-        model = _expect(model, endings, lengths).model(mass)
-    return model
-
-
-def _train_round(parts: DataFrame, model: HiddenMarkovModel, mass: np.ndarray) -> HiddenMarkovModel:
-    """One Baum-Welch round over every training text: each task sums its own, Spark sums the tasks."""
+def _expect_all(parts: DataFrame, model: HiddenMarkovModel) -> ExpectedCounts:
+    """One pass of Baum-Welch over every training text: each task sums its own, Spark sums the tasks."""
     states = len(model.start)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((ENDINGS + states + 1, states))
+        total = np.zeros((ENDINGS + states + 2, states))
         for part in _parts(batches):
             endings, lengths = _training_texts(part)
             if len(lengths):
                 got = _expect(model, endings, lengths)
-                total += np.concatenate([got.endings, got.step, got.start[None]])
+                total += np.concatenate([got.endings, got.step, [got.start, np.full(states, got.log_total)]])
         used = np.flatnonzero(total.any(axis=1))
         sums = [pa.array(total[used, k]) for k in range(states)]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *sums], ["at", *[f"s{k}" for k in range(states)]])
@@ -176,10 +168,22 @@ def _train_round(parts: DataFrame, model: HiddenMarkovModel, mass: np.ndarray) -
     counted = parts.select("train", "lengths", "codes", "endings").mapInArrow(
         expect, "at int, " + ", ".join(f"{c} double" for c in columns)
     )
-    total = np.zeros((ENDINGS + states + 1, states))
+    total = np.zeros((ENDINGS + states + 2, states))
     for r in counted.groupBy("at").agg(*[F.sum(c).alias(c) for c in columns]).collect():
         total[r["at"]] = [r[c] for c in columns]
-    return ExpectedCounts(total[-1], total[ENDINGS:-1], total[:ENDINGS]).model(mass)
+    return ExpectedCounts(total[-1, 0], total[-2], total[ENDINGS:-2], total[:ENDINGS])
+
+
+def _train(parts: DataFrame, mass: np.ndarray, tokens: int, states: int, seed: int, settled: float) -> HiddenMarkovModel:
+    """Baum-Welch rounds over every training text until their likelihood settles."""
+    model, before = HiddenMarkovModel.random(states, seed), -np.inf
+    while tokens:
+        found = _expect_all(parts, model)
+        model = found.model(mass)
+        if found.log_total - before < settled * tokens:
+            break
+        before = found.log_total
+    return model
 
 
 _SCORES = {
@@ -189,14 +193,14 @@ _SCORES = {
 
 
 def score_texts(
-    docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", states: int = STATES, rounds: int = ROUNDS, seed: int = 0
+    docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", states: int = STATES, settled: float = SETTLED, seed: int = 0
 ) -> DataFrame:
     """One row per document: id, train, n_tokens, n_known, train_tokens, base_score, score.
 
     Words are split at white space, A-Z in lower case, and each text ends with one end token. The
     boolean column `train` marks the texts to learn from; all of them are used whole. base_score is
     the text's log10 probability from word frequencies alone, score that of the hidden Markov
-    model. n_known counts tokens seen in training. Null and empty texts hold the end token only.
+    model, trained until a round gains less than `settled` a token. n_known counts tokens seen in training. Null and empty texts hold the end token only.
     Without any training text, all words are unknown and the scores still finite. Repeated ids
     give repeated rows.
     """
@@ -227,9 +231,7 @@ def score_texts(
     for r in known:
         mass[r["ending"]] = (r["tokens"] + 0.5 * r["types"] + 0.5) / all_mass
 
-    model = _first_guess(parts, mass, states, seed)
-    for _ in range(rounds):
-        model = _train_round(parts, model, mass)
+    model = _train(parts, mass, tokens, states, seed, settled)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):

@@ -70,3 +70,17 @@ def test_nothing_to_learn_from(spark):
     row = score_texts(docs, "train").first()
     assert row["train_tokens"] == row["n_known"] == 0 and math.isfinite(row["score"])
     assert score_texts(docs.limit(0), "train").count() == 0
+
+
+def test_scores_do_not_depend_on_how_texts_are_stored(spark):
+    # Made-up languages, each with endings of its own, stored one after the other.
+    random = np.random.default_rng(5)
+    rows = []
+    for language in range(6):
+        words = [f"{random.integers(1000)}{chr(97 + language)}{n:02}" for n in range(40)]
+        rows += [(len(rows) + n, n % 5 != 1, " ".join(random.choice(words, 60))) for n in range(40)]
+    scores = []
+    for partitions in (1, 12):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), "doc_id long, train boolean, text string")
+        scores.append([r["score"] for r in score_texts(docs, "train").orderBy("id").collect()])
+    assert np.allclose(*scores, rtol=1e-6)
