@@ -224,6 +224,18 @@ def connect(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _rooted_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of find_groups, with the fingerprint that stands for their group in `_root`."""
+    prints = stored(docs.withColumn("fingerprint", simhash(shingle)(text)).drop(text, "component_id"), "fingerprints")
+    smallest = stored(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_id")), "distinct-fingerprints")
+    roots = stored(connect(link_fingerprints(smallest.select("fingerprint"), most_bits)), "groups")
+    grouped = smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "_id", F.coalesce("root", "fingerprint").alias("_root")
+    )
+    ids = grouped.groupBy("_root").agg(F.min("_id").alias("component_id"))
+    return prints.join(grouped.drop("_id").join(ids, "_root"), "fingerprint")
+
+
 def find_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
 ) -> DataFrame:
@@ -234,24 +246,18 @@ def find_groups(
     empty texts have fingerprint 0 and are linked like any other. Repeated rows stay, in one group.
     Null ids are left out of the smallest id; a group of null ids only has a null component.
     """
-    prints = stored(docs.withColumn("fingerprint", simhash(shingle)(text)).drop(text, "component_id"), "fingerprints")
-    smallest = stored(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_id")), "distinct-fingerprints")
-    roots = stored(connect(link_fingerprints(smallest.select("fingerprint"), most_bits)), "groups")
-    grouped = smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_id", F.coalesce("root", "fingerprint").alias("_root")
-    )
-    ids = grouped.groupBy("_root").agg(F.min("_id").alias("component_id"))
-    return prints.join(grouped.drop("_id").join(ids, "_root").drop("_root"), "fingerprint")
+    return _rooted_groups(docs, doc_id, text, shingle, most_bits).drop("_root")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group of near duplicates, with all its columns: that with the smallest id.
 
-    Of rows that share the id, one stays; rows without an id come last.
+    Of a group's rows that share this id, one stays; rows without an id come last. Unrelated texts
+    are all kept, even under the same id.
     """
     names = docs.columns
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = find_groups(numbered.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), "_row"), "id", "text", **options)
+    groups = _rooted_groups(numbered.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), "_row"), "id", "text", **options)
     rank = F.struct(F.col("id").isNull().alias("none"), "id", "_row")
-    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("f")).agg(F.min(rank).alias("r"))
+    kept = groups.groupBy("_root").agg(F.min(rank).alias("r"))
     return numbered.join(kept.select(F.col("r._row").alias("_row")), "_row", "left_semi").select(*names)

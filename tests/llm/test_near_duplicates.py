@@ -87,3 +87,11 @@ def test_groups_are_those_of_all_pairs(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_groups(docs).count() == drop_near_duplicates(docs).count() == 0
+
+
+def test_unrelated_texts_under_one_id_are_all_kept(spark):
+    a, b, c, d = (" ".join(f"{name}{n * n}" for n in range(60)) for name in ("red", "oak", "sea", "tin"))
+    rows = [(1, a), (2, a), (1, b), (3, b), (None, c), (None, c), (None, d)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept if r["doc_id"]) == sorted([(a, 1), (b, 1)])
+    assert sorted(r["text"] for r in kept if r["doc_id"] is None) == sorted([c, d])
