@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from storelens.llm import (
     decontamination,
     language_id,
     language_model,
+    lexical_search,
     mixing,
     near_duplicates,
     nearest_neighbours,
     sharding,
+    token_alignment,
+    tokenization,
     toxicity,
     url_filters,
 )
@@ -27,6 +32,11 @@ URL_RULES = (
 )
 
 
+def _tokenizer_file(name: str) -> str:
+    """A vocabulary file below the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -128,3 +138,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxic_spans",
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document, and how usual that is."""
+    first = token_alignment.read_byte_level(_tokenizer_file("byte_bpe_50k.json"))
+    second = token_alignment.read_pieces(_tokenizer_file("piece_bpe_32k.model"))
+    aligned = token_alignment.align_texts(_table(spark, folder, "documents"), first, second)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), second)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    items = _table(spark, folder, "benchmark")
+    found = lexical_search.search(_table(spark, folder, "documents"), items, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokenizer = tokenization.read_tokenizer(_tokenizer_file("word_bpe_49k.json"))
+    encoded = tokenization.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    decoded = tokenization.decode_tokens(encoded.drop("text"), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
