@@ -54,9 +54,9 @@ class ByteLevelTokens:
         value = {letter: n for n, letter in enumerate(byte_letters())}
         spec = json.loads(self.file)
         names = spec["model"]["vocab"]
-        plain = {n: bytes(map(value.__getitem__, name)) for name, n in names.items()}
-        special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        return [(special | plain).get(n, b"") for n in range(max(special | plain) + 1)]
+        tokens = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        tokens |= {n: bytes(map(value.__getitem__, name)) for name, n in names.items()}
+        return [tokens.get(n, b"") for n in range(max(tokens) + 1)]
 
     def encoder(self) -> Encode:
         import tiktoken
