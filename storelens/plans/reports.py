@@ -8,15 +8,18 @@ tables; the operators themselves take DataFrames and can run on any source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.operators import (
     approx,
     attribution,
+    audience,
     channels,
     cleaning,
     cohorts,
     forecast,
     funnels,
+    landing_tests,
     overview,
     products,
     profiling,
@@ -31,6 +34,7 @@ from storelens.session import new_work_folder
 from storelens.sources import publish
 from storelens.sources.schemas import SHOP_TABLES
 from storelens.sources.tables import read_marketing_spend, read_shop_tables, read_table
+from storelens.streaming import checkouts as checkout_streams
 from storelens.streaming import pageviews as pageview_streams
 from storelens.streaming import scorecard as scorecard_streams
 from storelens.streaming.common import table_stream
@@ -429,6 +433,19 @@ def weekly_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_conversion_trend(*_t(spark, folder, "website_sessions", "store_orders"))
 
 
+def landing_page_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landing page converts better than the main one, with 95% confidence bounds."""
+    return landing_tests.landing_page_lift(*_t(spark, folder, "website_pageviews", "store_orders"))
+
+
+def channel_audience_overlap(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """About how many visitors each two channels share per year, from stored daily summaries alone."""
+    target = target or new_work_folder(spark, "audience")
+    publish.publish_tables({"audience": audience.audience_summaries(*_t(spark, folder, "website_sessions"))}, target)
+    shared = audience.audience_overlap(spark.read.parquet(f"{target}/audience"), F.year("day"))
+    return shared.withColumnRenamed("period", "year")
+
+
 # Loading and publishing. `target` is the folder to keep the tables in; a rerun replaces them. Left
 # out, each run writes to a new folder under the session's shared one (spark.checkpoint.dir).
 
@@ -483,3 +500,9 @@ def streaming_channel_summary(spark: SparkSession, folder: str, target: str | No
     """The channel scorecard, kept current from the session and order streams."""
     sessions, orders = (_stream(spark, folder, name) for name in ("website_sessions", "store_orders"))
     return scorecard_streams.run_channel_scorecard(sessions, orders, target or new_work_folder(spark, "channel-scorecard"))
+
+
+def streaming_abandoned_checkouts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Visits that reached checkout and went quiet without an order, from the page-view and order streams."""
+    views, orders = (_stream(spark, folder, name) for name in ("website_pageviews", "store_orders"))
+    return checkout_streams.run_abandoned_checkouts(views, orders, target or new_work_folder(spark, "abandoned-checkouts"))

@@ -19,7 +19,8 @@ from storelens.functions.tags import MISSING_TOKENS
 from storelens.operators.cleaning import TIMESTAMP_FORMAT, parse_timestamps
 from storelens.sources.schemas import SHOP_TABLES
 
-CSV_OPTIONS: dict[str, str] = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false"}
+# Quoted text may hold line breaks. So a file is read by one task, and large exports should be folders of several files.
+CSV_OPTIONS: dict[str, str] = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false", "multiLine": "true"}
 
 
 def null_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:

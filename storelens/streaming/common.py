@@ -94,6 +94,20 @@ def start_complete(df: DataFrame, table: str, checkpoint: str, every: str | None
     return writer.option("checkpointLocation", checkpoint).trigger(**_trigger(every)).start()
 
 
+def start_update(df: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Write the rows of an aggregate that each batch changed to `<table>/batch=<number>`.
+
+    A batch that is replayed after a failure replaces its own rows. The newest row of a key is the
+    one with the highest `batch`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**_trigger(every)).start()
+
+
 def start_append(df: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append new rows to the Parquet table at `table`; the file sink's log makes it exactly once."""
     writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)

@@ -6,13 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from support import duck_views
 
 from storelens.operators.profiling import column_completeness, profile_columns
 from storelens.plans.load_job import load_shop_tables
-from storelens.sources.csv_exports import read_csv_table
+from storelens.sources.csv_exports import CSV_OPTIONS, read_csv_table
 from storelens.sources.publish import publish_tables
-from storelens.sources.schemas import WEBSITE_SESSIONS
+from storelens.sources.schemas import PRODUCTS, WEBSITE_SESSIONS
 from storelens.sources.tables import read_catalog_tables, read_shop_tables
 
 # Made-up export rows: a shuffled header, every missing-value token, a quoted comma, text
@@ -39,6 +40,16 @@ def test_csv_reads_by_header_and_nulls_tokens(spark, tmp_path):
     assert df.schema["created_at"].dataType.typeName() == "timestamp_ntz"
 
 
+def test_csv_text_with_line_breaks_comes_back_whole(spark, tmp_path):
+    names = ["two\nlines", 'a "quoted", word\n\nand more', ",", '"', "plain", " spaces ", 'ends with "\n']
+    products = spark.createDataFrame([(n, name) for n, name in enumerate(names)], "product_id long, product_name string")
+    products = products.withColumn("created_at", F.lit("2012-03-19 08:00:00"))
+    path = str(tmp_path / "products.csv")
+    products.write.options(**CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    back = read_csv_table(spark, path, PRODUCTS)
+    assert [r.product_name for r in back.orderBy("product_id").collect()] == names
+
+
 def test_csv_bad_time_fails(spark, tmp_path):
     path = tmp_path / "sessions.csv"
     path.write_text(ODD_EXPORT.replace("2021-02-01 00:00:00", "2021-02-30 00:00:00"))
