@@ -17,6 +17,8 @@ from storelens.operators import (
     channels,
     cleaning,
     cohorts,
+    distortion,
+    first_orders,
     forecast,
     funnels,
     landing_tests,
@@ -29,7 +31,7 @@ from storelens.operators import (
     trends,
     validation,
 )
-from storelens.plans import load_job, session_mart
+from storelens.plans import load_job, quarantine, session_mart
 from storelens.session import new_work_folder
 from storelens.sources import publish
 from storelens.sources.schemas import SHOP_TABLES
@@ -446,6 +448,16 @@ def channel_audience_overlap(spark: SparkSession, folder: str, target: str | Non
     return shared.withColumnRenamed("period", "year")
 
 
+def time_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each channel's new visitors that has ordered after so many days."""
+    return first_orders.time_to_first_order(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+def distorting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions with at least 0.1% of all page views, and the averages with and without them."""
+    return distortion.distorting_sessions(*_t(spark, folder, "website_sessions", "website_pageviews"))
+
+
 # Loading and publishing. `target` is the folder to keep the tables in; a rerun replaces them. Left
 # out, each run writes to a new folder under the session's shared one (spark.checkpoint.dir).
 
@@ -468,6 +480,11 @@ def build_session_mart(spark: SparkSession, folder: str, target: str | None = No
     return session_mart.build_session_mart(read_shop_tables(spark, folder), target).sessions
 
 
+def quarantine_broken_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the rows whose keys and links hold, set the others aside, and count both per table."""
+    return quarantine.publish_sound_rows(read_shop_tables(spark, folder), target or new_work_folder(spark, "sound-rows"))
+
+
 # Streaming jobs. Each table in the folder is read as a file stream, and the result is returned once
 # all its files are processed. `target` keeps the result tables and the checkpoint, so that the next
 # run reads only new files; left out, a run starts anew in a folder of its own.
