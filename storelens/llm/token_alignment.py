@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,7 @@ _LINKS = 1 << 22
 _LONG_GAP = re.compile(r"\s{100000}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], list[Sequence[int]]]
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ class ByteLevelTokens:
             return tokenizer.encode(text, add_special_tokens=False).ids
 
         return lambda texts: [
-            slow(" " + t) if len(t) >= 100_000 and _LONG_GAP.search(t) else fast.encode_ordinary(" " + t) for t in texts
+            slow(" " + t) if len(t) >= 100_000 and _LONG_GAP.search(t) else fast.encode_to_numpy(" " + t, disallowed_special=())
+            for t in texts
         ]
 
 

@@ -64,7 +64,7 @@ def test_long_texts_are_whole(spark, tokenizers):
         groups = [g.split("|") for g in row["groups"].split(";")]
         for side, tokenizer in enumerate(tokenizers):
             ids = [int(i) for g in groups for i in g[side].split(",")]
-            assert ids == tokenizer.encoder()([row["doc_id"]])[0]
+            assert ids == list(tokenizer.encoder()([row["doc_id"]])[0])
         assert len(groups) == row["n_groups"] == len(plain_groups(tokenizers, row["doc_id"]))
 
 
