@@ -2,8 +2,9 @@
 
 Every word is tagged clean or toxic. Labels are known for whole documents only, so the tags are
 latent: in a clean document all tags must be clean, in a toxic one at least one must be toxic.
-The likelihood of that is exact with the forward recursion, and so is a document's score, the
-probability that any of its words is toxic. Forward-backward marginals name the words.
+The likelihood of that is exact with the forward recursion, and so is a passage's score, the
+probability that any of its words is toxic. A document scores as its worst passage, and
+forward-backward marginals name the words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ FITTED_BYTES = 5_000_000
 FITTED_DOCUMENTS = 5_000
 LONGEST_FITTED = 200_000
 THRESHOLD = 0.3
+# A text is scored by its worst passage of this many words, so that its length alone doesn't make it toxic.
+PASSAGE_WORDS = 1_000
 ROUNDS = 30
 # A word is described by its first bytes, its last bytes and itself, hashed to this many features.
 FEATURES = 1 << 18
@@ -147,7 +150,7 @@ def find_toxicity(
 
     The field is fitted on the documents whose id is in `labels`, with `label` 1 for toxic and 0 for
     clean ones, on up to `fitted_bytes` of whole texts per label. A text's toxicity is the
-    probability that any of its words is toxic; spans are given from THRESHOLD on, for the words
+    probability that any word of its worst passage of PASSAGE_WORDS words is toxic; spans are given from THRESHOLD on, for the words
     that are more likely toxic than not, or else the likeliest one. Null and empty texts score 0.
     Without labelled texts of both kinds every text scores 0. Documents that share an id are
     learned from once, as toxic if any label says so. New columns replace ones so named.
@@ -180,10 +183,23 @@ def find_toxicity(
     )
 
 
+def _worst_passages(odds: np.ndarray, lengths: np.ndarray, field: ToxicField) -> np.ndarray:
+    """Each text's highest score of a passage; 0 without words."""
+    counts, scores = -(-lengths // PASSAGE_WORDS), np.zeros(len(lengths))
+    used = np.flatnonzero(counts)
+    if len(used):
+        ends = np.cumsum(counts[used])
+        sizes = np.full(ends[-1], PASSAGE_WORDS)
+        sizes[ends - 1] = lengths[used] - (counts[used] - 1) * PASSAGE_WORDS
+        found = np.clip(-np.expm1(-field.chain(odds, sizes).log_total), 0.0, 1.0)
+        scores[used] = np.maximum.reduceat(found, ends - counts[used])
+    return scores
+
+
 def _tag_piece(texts: pa.StringArray, field: ToxicField) -> pa.Array:
     coded = split_words(texts, BY_PUNCTUATION)
     odds = field.odds(coded.vocabulary)[coded.codes]
-    scores = np.clip(-np.expm1(-field.chain(odds, coded.lengths).log_total), 0.0, 1.0)
+    scores = _worst_passages(odds, coded.lengths, field)
     spans: list[list[dict]] = [[] for _ in range(len(texts))]
     blamed = np.flatnonzero(scores >= THRESHOLD)
     if len(blamed):

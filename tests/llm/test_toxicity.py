@@ -53,3 +53,13 @@ def test_odd_texts(spark):
     assert got[1000] == got[1001] == got[1002] == 0 and got[1003] >= THRESHOLD
     assert find_toxicity(docs, labels.where("toxic = 0")).where("toxicity <> 0").count() == 0
     assert find_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_length_alone_is_not_toxic(spark):
+    rows = made_up_documents(600)
+    clean = " ".join(text for _, text, toxic in rows if not toxic) + " "
+    long = [(1000, clean * 60), (1001, clean * 30 + "grubnarg " + clean * 30)]
+    labels = spark.createDataFrame([(i, int(t)) for i, _, t in rows], "doc_id long, toxic int")
+    docs = spark.createDataFrame([r[:2] for r in rows] + long, "doc_id long, text string")
+    got = {r["doc_id"]: r["toxicity"] for r in find_toxicity(docs, labels).collect()}
+    assert got[1000] < THRESHOLD <= got[1001]
