@@ -46,8 +46,7 @@ def test_empty_table_and_odd_token_lists(spark, tokenizer):
 @settings(deadline=None, max_examples=300)
 @given(st.text(alphabet="aabehinrst 'sS!.1\né漢İΣ<|endoftext|>", max_size=60))
 def test_any_text_encodes_like_the_library(text):
-    for fresh in (_encode,):
-        assert fresh(text).tolist() == _library.encode(text, add_special_tokens=False).ids
+    assert _encode(text).tolist() == _library.encode(text, add_special_tokens=False).ids
 
 
 _encode, _library = read_tokenizer(PATH).encoder(), Tokenizer.from_file(PATH)
