@@ -14,10 +14,13 @@ from storelens.operators import (
     approx,
     attribution,
     audience,
+    budget,
+    change_causes,
     channels,
     cleaning,
     cohorts,
     distortion,
+    exit_paths,
     first_orders,
     forecast,
     funnels,
@@ -29,6 +32,7 @@ from storelens.operators import (
     refunds,
     spend,
     trends,
+    turning_points,
     validation,
 )
 from storelens.plans import load_job, quarantine, session_mart
@@ -458,6 +462,28 @@ def distorting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return distortion.distorting_sessions(*_t(spark, folder, "website_sessions", "website_pageviews"))
 
 
+def conversion_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's runs of weeks with a steady conversion rate."""
+    return turning_points.conversion_turning_points(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+def revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest segments behind at least half of each month's revenue change."""
+    return change_causes.revenue_change_causes(*_t(spark, folder, "website_sessions", "store_orders"))
+
+
+def ad_budget_split(spark: SparkSession, folder: str) -> DataFrame:
+    """How to split the weekly ad budget over channels so that it earns the most."""
+    sessions, orders = _t(spark, folder, "website_sessions", "store_orders")
+    return budget.ad_budget_split(sessions, orders, read_marketing_spend(spark, folder))
+
+
+def checkout_exit_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Page sequences typical of visits that reach checkout but leave without an order."""
+    views, orders = _t(spark, folder, "website_pageviews", "store_orders")
+    return exit_paths.checkout_exit_paths(views, orders, target or new_work_folder(spark, "exit-paths"))
+
+
 # Loading and publishing. `target` is the folder to keep the tables in; a rerun replaces them. Left
 # out, each run writes to a new folder under the session's shared one (spark.checkpoint.dir).
 
