@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import spare_name, stored
 from storelens.llm.words import BY_PUNCTUATION, pieces, split_words
 
 WINDOW = 10
@@ -197,11 +199,10 @@ def find_leaks(
     and items that share an id count as one. Test sets that exceed one automaton are read in groups, one pass over the texts each.
     """
     docs = docs.withColumn(column, F.lit(None).cast(LEAK_TYPE))
-    groups = list(_item_groups(items, item_id, item_text)) or [[]]
-    for number, group in enumerate(groups):
-        if number:
-            docs = docs.checkpoint()
-        docs = docs.withColumn(column, _scanner(group, window)(F.col(text), F.col(column)))
+    groups = _item_groups(items, item_id, item_text)
+    docs = docs.withColumn(column, _scanner(next(groups, []), window)(F.col(text), F.col(column)))
+    for group in groups:
+        docs = stored(docs, "leaks").withColumn(column, _scanner(group, window)(F.col(text), F.col(column)))
     return docs
 
 
@@ -231,6 +232,13 @@ def _cutter(group: list[tuple[str, str]], window: int):
     return F.arrow_udf(cut, "string").asNondeterministic()
 
 
+def _span_cutter():
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+    return F.arrow_udf(cut, "string")
+
+
 def _without_spans(text: str, spans: list[dict]) -> str:
     """`text` without the words of `spans` and what stands between them."""
     words = list(_WORD.finditer(text))
@@ -251,11 +259,21 @@ def remove_leaks(
     ends that now meet can form one. Texts without leaks, null and empty ones included, stay as
     they are, and so do all columns.
     """
-    names = docs.columns
-    found = find_leaks(docs, items, text, item_id, item_text, window, column="_leaks")
-    hit = F.col("_leaks.n_hit")
-    kept = found.where(hit <= most_covered * F.col("_leaks.n_words"))
-    for group in _item_groups(items, item_id, item_text):
-        cut = _cutter(group, window)(F.when(hit > 0, F.col(text)))
-        kept = kept.withColumn(text, F.coalesce(cut, F.col(text)))
-    return kept.select(*names)
+    names, leaks = docs.columns, spare_name(docs, "_leaks")
+    search = lambda texts: find_leaks(texts, items, text, item_id, item_text, window, column=leaks)
+    hit = F.col(f"{leaks}.n_hit")
+    kept = search(docs).where(hit <= most_covered * F.col(f"{leaks}.n_words"))
+    groups = _item_groups(items, item_id, item_text)
+    first = next(groups, [])
+    if next(groups, None) is None:
+        cut = _cutter(first, window)(F.when(hit > 0, F.col(text)))
+        return kept.withColumn(text, F.coalesce(cut, F.col(text))).select(*names)
+
+    # No task holds all items, so all texts with leaks are cut once and then searched again.
+    kept = stored(kept, "searched")
+    clean, leaky = [kept.where(hit == 0)], kept.where(hit > 0)
+    while not leaky.isEmpty():
+        cut = _span_cutter()(F.col(text), F.col(f"{leaks}.spans"))
+        searched = stored(search(leaky.withColumn(text, cut)), "cut")
+        clean, leaky = [*clean, searched.where(hit == 0)], searched.where(hit > 0)
+    return reduce(DataFrame.unionByName, clean).select(*names)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import hashed_sample
+from storelens.llm.storage import hashed_sample, spare_name
 from storelens.llm.words import pieces, split_words
 
 ORDER = 4
@@ -238,14 +238,15 @@ def identify_languages(
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    found = spare_name(docs, "_found")
     return (
-        docs.withColumn("_found", predict.asNondeterministic()(text))
+        docs.withColumn(found, predict.asNondeterministic()(text))
         .withColumns(
             {
-                "lang_pred": F.when(readable, F.col("_found.lang")).otherwise(UNKNOWN),
-                "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
-                "lang_rejected": ~readable | F.col("_found.rejected"),
+                "lang_pred": F.when(readable, F.col(f"{found}.lang")).otherwise(UNKNOWN),
+                "score": F.when(readable, F.col(f"{found}.score")).otherwise(0.0),
+                "lang_rejected": ~readable | F.col(f"{found}.rejected"),
             }
         )
-        .drop("_found")
+        .drop(found)
     )

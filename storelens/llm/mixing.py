@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import stored
+from storelens.llm.storage import spare_name, stored
 
 # The seeded order of a pattern is cut into slices by the first bits of a 64-bit hash; only one
 # slice is then sorted to find the exact place where the pattern's extra words run out.
@@ -157,7 +157,7 @@ def mix_sources(
     rests = F.broadcast(spark.createDataFrame(plan, plan_type))
     in_order = Window.partitionBy("pattern").orderBy("slice")
     cuts = (
-        slices.join(rests, "pattern")
+        slices.join(rests.where("rest > 0"), "pattern")
         .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
         .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
         .select("pattern", F.col("slice").alias("cut"), (F.col("rest") - F.col("before")).alias("gap"))
@@ -207,14 +207,16 @@ def mix_sources(
                 (p, whole, max(last_taken.get(key := tuple(s for _, s in p), (-(1 << 63), 0))[0], -(1 << 63)), extra.get(key, []))
                 for p, whole, _ in plan
             ],
-            "_pattern array<struct<no:boolean,s:string>>, _whole int, _last long, _extra array<long>",
+            "pattern array<struct<no:boolean,s:string>>, whole int, last long, extra array<long>",
         )
     )
-    once_more = (F.col("_at") <= F.col("_last")) & (F.col("_last") > -(1 << 63)) | F.array_contains("_extra", F.col("_at"))
+    mine, its = spare_name(docs, "_document"), spare_name(docs, "_choice")
+    at, last = F.col(f"{mine}.at"), F.col(f"{its}.last")
+    once_more = (at <= last) & (last > -(1 << 63)) | F.array_contains(f"{its}.extra", at)
     mixed = (
-        docs.withColumns({"_pattern": pattern, "_at": order})
-        .join(choice, "_pattern")
-        .withColumn("copies", F.col("_whole") + once_more.cast("int"))
-        .drop("_pattern", "_at", "_whole", "_last", "_extra")
+        docs.withColumn(mine, F.struct(pattern.alias("pattern"), order.alias("at")))
+        .join(choice.select(F.struct("*").alias(its)), F.col(f"{mine}.pattern") == F.col(f"{its}.pattern"))
+        .withColumn("copies", F.col(f"{its}.whole") + once_more.cast("int"))
+        .drop(mine, its)
     )
     return mixed, sizes, targets

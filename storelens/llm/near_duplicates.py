@@ -18,15 +18,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import stored
+from storelens.llm.storage import spare_name, stored
 from storelens.llm.words import pieces, split_words
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 HASH_SEED = 42
-# Fingerprints per shard of the tree, and those sampled to place its vantage points.
-SHARD_FINGERPRINTS = 50_000
+# Fingerprints near a boundary are copied to both of its sides, so shards are as large as a task can
+# search. Only up to FEWEST_SHARDS are smaller, to keep more tasks busy.
+SHARD_FINGERPRINTS = 2_000_000
+SMALL_SHARD_FINGERPRINTS = 50_000
+FEWEST_SHARDS = 8
+# Fingerprints sampled to place the vantage points: so many in all, and so many per shard.
 SAMPLED_FINGERPRINTS = 20_000
+SAMPLED_PER_SHARD = 100
 _LEAF = 256
 
 
@@ -170,6 +175,11 @@ def link_values(values: np.ndarray, own: np.ndarray, reach: int, seed: int = 0)
     return labels
 
 
+def shards_for(count: int) -> int:
+    """How many shards `count` fingerprints are searched in."""
+    return max(min(-(-count // SMALL_SHARD_FINGERPRINTS), FEWEST_SHARDS), -(-count // SHARD_FINGERPRINTS))
+
+
 def link_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, seed: int = 0) -> DataFrame:
     """Links (a, b) that join all fingerprints at most `most_bits` bits apart, at most one per value and shard.
 
@@ -177,8 +187,10 @@ def link_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, seed: int =
     close fingerprints but leave out pairs that others already join.
     """
     count = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLED_FINGERPRINTS).toArrow()
-    tree = plant_tree(sample.column(0).to_numpy().view(np.uint64), -(-count // SHARD_FINGERPRINTS), seed)
+    shards = shards_for(count)
+    sampled = max(SAMPLED_FINGERPRINTS, SAMPLED_PER_SHARD * shards)
+    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(sampled).toArrow()
+    tree = plant_tree(sample.column(0).to_numpy().view(np.uint64), shards, seed)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,16 +236,18 @@ def connect(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _rooted_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """The rows of find_groups, with the fingerprint that stands for their group in `_root`."""
+def _rooted_groups(
+    docs: DataFrame, root: str, doc_id: str, text: str, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
+) -> DataFrame:
+    """The rows of find_groups, with the fingerprint that stands for their group in the column `root`."""
     prints = stored(docs.withColumn("fingerprint", simhash(shingle)(text)).drop(text, "component_id"), "fingerprints")
     smallest = stored(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_id")), "distinct-fingerprints")
     roots = stored(connect(link_fingerprints(smallest.select("fingerprint"), most_bits)), "groups")
     grouped = smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_id", F.coalesce("root", "fingerprint").alias("_root")
+        "fingerprint", "_id", F.coalesce("root", "fingerprint").alias(root)
     )
-    ids = grouped.groupBy("_root").agg(F.min("_id").alias("component_id"))
-    return prints.join(grouped.drop("_id").join(ids, "_root"), "fingerprint")
+    ids = grouped.groupBy(root).agg(F.min("_id").alias("component_id"))
+    return prints.join(grouped.drop("_id").join(ids, root), "fingerprint")
 
 
 def find_groups(
@@ -246,7 +260,8 @@ def find_groups(
     empty texts have fingerprint 0 and are linked like any other. Repeated rows stay, in one group.
     Null ids are left out of the smallest id; a group of null ids only has a null component.
     """
-    return _rooted_groups(docs, doc_id, text, shingle, most_bits).drop("_root")
+    root = spare_name(docs, "_root")
+    return _rooted_groups(docs, root, doc_id, text, shingle, most_bits).drop(root)
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -256,8 +271,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     are all kept, even under the same id.
     """
     names = docs.columns
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = _rooted_groups(numbered.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), "_row"), "id", "text", **options)
-    rank = F.struct(F.col("id").isNull().alias("none"), "id", "_row")
-    kept = groups.groupBy("_root").agg(F.min(rank).alias("r"))
-    return numbered.join(kept.select(F.col("r._row").alias("_row")), "_row", "left_semi").select(*names)
+    row = spare_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    slim = numbered.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(row).alias("row"))
+    rank = F.struct(F.col("id").isNull().alias("none"), "id", "row")
+    kept = _rooted_groups(slim, "group", "id", "text", **options).groupBy("group").agg(F.min(rank).alias("r"))
+    return numbered.join(kept.select(F.col("r.row").alias(row)), row, "left_semi").select(*names)

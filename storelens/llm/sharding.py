@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import stored
+from storelens.llm.storage import spare_name, stored
 
 BUCKET_BYTES = 32 << 20
 
@@ -48,39 +48,38 @@ def shuffle_into_shards(
     rows are spread so or are equal in key and text. `shard` and `slot` replace columns so named.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 64
-    docs = docs.drop("shard", "slot", "_bucket", "_place")
+    docs = docs.drop("shard", "slot")
+    bucket, place, parts_of = (spare_name(docs, name) for name in ("_bucket", "_place", "_parts"))
     names = docs.columns
     docs = docs.withColumn("shard", shard_of(F.col(key), shards, seed))
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    docs = docs.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed + 1), key), F.lit(buckets)))
+    docs = docs.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed + 1), key), F.lit(buckets)))
 
     # Buckets that repeated keys overfill; hashes fill the others evenly.
-    full = docs.groupBy("shard", "_bucket").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > 4 * bucket_bytes)
-    parts = {(r["shard"], r["_bucket"]): -(-r["bytes"] // bucket_bytes) for r in full.collect()}
+    full = docs.groupBy("shard", F.col(bucket).alias("bucket")).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > 4 * bucket_bytes)
+    parts = {(r["shard"], r["bucket"]): -(-r["bytes"] // bucket_bytes) for r in full.collect()}
     if parts:
-        spread = docs.sparkSession.createDataFrame([(*k, n) for k, n in parts.items()], "shard int, _bucket long, _parts long")
-        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("_parts", F.lit(1)))
-        docs = docs.join(F.broadcast(spread), ["shard", "_bucket"], "left").withColumn(
-            "_bucket", F.col("_bucket") + F.lit(buckets) * part
-        ).drop("_parts")
+        spread = docs.sparkSession.createDataFrame([(*k, n) for k, n in parts.items()], f"shard int, {bucket} long, {parts_of} long")
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(parts_of, F.lit(1)))
+        docs = docs.join(F.broadcast(spread), ["shard", bucket], "left").withColumn(
+            bucket, F.col(bucket) + F.lit(buckets) * part
+        ).drop(parts_of)
 
     def shuffle(rows: pa.Table) -> pa.Table:
-        where = [rows["shard"][0].as_py(), rows["_bucket"][0].as_py()]
+        where = [rows["shard"][0].as_py(), rows[bucket][0].as_py()]
         # Rows arrive in any order; sorting first makes the shuffle depend on the seed alone.
         rows = rows.take(pc.sort_indices(rows, [(key, "ascending"), (text, "ascending")]))
         rows = rows.take(fisher_yates(len(rows), np.random.default_rng([seed, *where])))
-        place = rows.schema.get_field_index("_place")
-        return rows.set_column(place, "_place", pa.array(np.arange(len(rows)), pa.int64()))
-
-    placed = docs.withColumn("_place", F.lit(0).cast("long"))
-    written = stored(placed.groupBy("shard", "_bucket").applyInArrow(shuffle, placed.schema), "shards")
-    sizes = written.groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("shard", "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # One small row per bucket of text, so it fits wherever a bucket does.
-    return (
-        written.join(F.broadcast(offsets), ["shard", "_bucket"])
-        .withColumn("slot", F.col("_offset") + F.col("_place"))
-        .select(*names, "shard", "slot")
-    )
+        return rows.set_column(rows.schema.get_field_index(place), place, pa.array(np.arange(len(rows)), pa.int64()))
+
+    placed = docs.withColumn(place, F.lit(0).cast("long"))
+    written = stored(placed.groupBy("shard", bucket).applyInArrow(shuffle, placed.schema), "shards")
+    sizes = written.groupBy("shard", F.col(bucket).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    # One small row per bucket. Once written, its size is known, and Spark broadcasts it if it is small.
+    offsets = stored(offsets, "shard-offsets").alias("start")
+    same = (F.col("rows.shard") == F.col("start.shard")) & (F.col(f"rows.{bucket}") == F.col("start.bucket"))
+    slot = (F.col("start.offset") + F.col(f"rows.{place}")).alias("slot")
+    return written.alias("rows").join(offsets, same).select(*[F.col(f"rows.`{c}`") for c in names], "rows.shard", slot)

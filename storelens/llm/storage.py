@@ -19,6 +19,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """`name`, or a longer form of it that no column of `df` bears: for columns dropped again later."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def hashed_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
     """Up to `most` rows of each group, those with the smallest hashes of `key`, numbered in `nth` from 1.
 

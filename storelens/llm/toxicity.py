@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.chains import sum_chains
-from storelens.llm.storage import hashed_sample, stored
+from storelens.llm.storage import hashed_sample, spare_name, stored
 from storelens.llm.words import BY_PUNCTUATION, CodedWords, pieces, split_words
 
 # The field is fitted on whole documents, at most so many bytes and documents per class (clean, toxic)
@@ -176,10 +176,11 @@ def find_toxicity(
             found = [_tag_piece(piece, field) for piece in pieces(texts)]
             yield pa.concat_arrays(found) if found else pa.array([], _FOUND)
 
+    found = spare_name(docs, "_found")
     return (
-        docs.withColumn("_found", tag.asNondeterministic()(text))
-        .withColumns({"toxicity": F.col("_found.score"), "toxic_spans": F.col("_found.spans")})
-        .drop("_found")
+        docs.withColumn(found, tag.asNondeterministic()(text))
+        .withColumns({"toxicity": F.col(f"{found}.score"), "toxic_spans": F.col(f"{found}.spans")})
+        .drop(found)
     )
 
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import spare_name
+
 ALLOW, BLOCK = "allow", "block"
 _TOKEN = re.compile(r"[0-9A-Za-z]+")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -108,13 +110,14 @@ def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
         for hosts, paths in parts:
             yield pa.array([match(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.int32())
 
-    at = F.col("_rule_number")
+    number = spare_name(urls, "_rule_number")
+    at = F.col(number)
     patterns = F.array(*[F.lit(r.pattern) for r in index.rules], F.lit(None).cast("string"))
     verdicts = F.array(*[F.lit(r.verdict) for r in index.rules], F.lit(default))
     last = F.lit(len(index.rules))
     return (
         urls.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-        .withColumn("_rule_number", F.coalesce(winning_rule("host", "path"), last))
+        .withColumn(number, F.coalesce(winning_rule("host", "path"), last))
         .withColumns({"rule": F.get(patterns, at), "verdict": F.get(verdicts, at)})
-        .drop("_rule_number")
+        .drop(number)
     )

@@ -3,6 +3,7 @@
 import random
 import re
 
+from storelens.llm import decontamination
 from storelens.llm.decontamination import find_leaks, remove_leaks
 
 
@@ -61,3 +62,23 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([("some text",), (None,)], "text string")
     assert [r["leaks"]["n_hit"] for r in find_leaks(docs, none).collect()] == [0, 0]
     assert remove_leaks(docs.limit(0), none).count() == 0
+
+
+def test_many_item_groups_cut_like_one(spark, monkeypatch):
+    items, docs = made_up_tables()
+    items = spark.createDataFrame([*items, (200, "l m n"), (201, "v w k")], "item_id int, text string")
+    # Cutting one item brings the ends of the other together.
+    table = spark.createDataFrame(list(enumerate([*docs, "q q q q l v w k m n r r r r"])), "id int, text string")
+    texts = lambda: {r["id"]: r["text"] for r in remove_leaks(table, items, window=6, most_covered=0.7).collect()}
+    once = texts()
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 60)
+    assert len(list(decontamination._item_groups(items, "item_id", "text"))) > 2
+    assert texts() == once
+    assert once[len(docs)].split() == "q q q q r r r r".split()
+
+
+def test_mostly_covered_documents_go(spark):
+    items = spark.createDataFrame([(1, "a b c d")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "a b c d x y z"), (2, "a b c d w x y z"), (3, "a b c d"), (4, ""), (5, None)], "id int, text string")
+    left = {r["id"]: r["text"] for r in remove_leaks(docs, items).collect()}
+    assert left == {2: " w x y z", 4: "", 5: None}

@@ -48,3 +48,12 @@ def test_odd_rows(spark):
     assert mixed.count() == len(rows)
     empty, sizes, targets = mix_sources(docs.limit(0), "sources", "size")
     assert empty.count() == 0 and sizes == targets == {}
+
+
+def test_documents_without_words_are_not_taken_once_more(spark):
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.array(F.when(F.col("id") % 10 == 0, "few").otherwise("many")).alias("sources"),
+        F.when(F.col("id") % 3 > 0, 5).otherwise(0).alias("size"),
+    )
+    mixed, _, _ = mix_sources(docs, "sources", "size", weights={"few": 9, "many": 1})
+    assert mixed.where("sources[0] = 'few'").agg(F.min("copies"), F.max("copies")).first() == (3, 3)
