@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import MONEY_TYPE
 from storelens.functions.periods import month_of
 from storelens.functions.tags import channel_group_from_raw
-from storelens.plans.facts import refunds_per_item
+from storelens.plans.facts import distinct_refunds, refunds_per_item
+from storelens.session import new_work_folder
 from storelens.sources.publish import publish_tables
 from storelens.sources.tables import ShopTables
 
@@ -42,63 +43,73 @@ def _sales(shop: ShopTables) -> DataFrame:
         shop.order_items.select("order_item_id", "order_id")
         .join(refunds_per_item(shop.order_item_refunds), "order_item_id")
         .groupBy("order_id")
-        .agg(F.sum("refund_amount").alias("refunds"))
+        .agg(F.sum("refund_amount").alias("refunds"), F.sum("refund_count").alias("refund_count"))
     )
     return shop.store_orders.join(per_order, "order_id", "left").groupBy("website_session_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price_usd").alias("revenue"),
         F.sum("cogs_usd").alias("cost"),
         F.sum("refunds").alias("refunds"),
+        F.sum("refund_count").alias("refund_count"),
     )
 
 
-def session_rows(shop: ShopTables) -> DataFrame:
-    """One row per session, with or without page views and orders; sums are 0 over nothing."""
+def session_activity(shop: ShopTables) -> DataFrame:
+    """What each session id did, one row per id that page views or orders name, known or not."""
+    return _views(shop.website_pageviews).join(_sales(shop), "website_session_id", "full")
+
+
+def session_rows(shop: ShopTables, activity: DataFrame | None = None) -> DataFrame:
+    """One row per session, with or without page views and orders; sums are 0 over nothing.
+
+    `activity` is the shop's `session_activity`, if it is stored already.
+    """
     money = lambda c: F.coalesce(c, F.lit(0)).cast(MONEY_TYPE)
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
-    return (
-        shop.website_sessions.join(_views(shop.website_pageviews), "website_session_id", "left")
-        .join(_sales(shop), "website_session_id", "left")
-        .select(
-            "website_session_id",
-            month_of("created_at").alias("month"),
-            channel_group_from_raw().alias("channel_group"),
-            "device_type",
-            count("pageviews").alias("pageviews"),
-            F.col("first_view.pageview_url").alias("landing_page"),
-            count("orders").alias("orders"),
-            money("revenue").alias("revenue"),
-            (money("revenue") - money("cost")).cast(MONEY_TYPE).alias("gross_profit"),
-            money("refunds").alias("refunds"),
-        )
+    activity = session_activity(shop) if activity is None else activity
+    return shop.website_sessions.join(activity, "website_session_id", "left").select(
+        "website_session_id",
+        month_of("created_at").alias("month"),
+        channel_group_from_raw().alias("channel_group"),
+        "device_type",
+        count("pageviews").alias("pageviews"),
+        F.col("first_view.pageview_url").alias("landing_page"),
+        count("orders").alias("orders"),
+        money("revenue").alias("revenue"),
+        (money("revenue") - money("cost")).cast(MONEY_TYPE).alias("gross_profit"),
+        money("refunds").alias("refunds"),
     )
 
 
-def left_out_rows(shop: ShopTables) -> DataFrame:
+def left_out_rows(shop: ShopTables, activity: DataFrame) -> DataFrame:
     """kind and left_out: distinct page views, orders and refunds that lead to no session."""
-    known = shop.website_sessions.select("website_session_id")
-    strays = lambda df: df.join(known, "website_session_id", "left_anti")
+    known = shop.website_sessions.select("website_session_id", F.lit(True).alias("known")).distinct()
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
-    views = strays(_views(shop.website_pageviews)).agg(total("pageviews").alias("left_out"))
-    orders = strays(_sales(shop)).agg(total("orders").alias("left_out"))
-    # Refunds also go astray when their item or its order is missing.
-    owners = shop.order_items.select("order_item_id", "order_id").join(
-        shop.store_orders.select("order_id", "website_session_id").join(known, "website_session_id", "left_semi"), "order_id"
+    astray = F.col("known").isNull()
+    sums = activity.join(known, "website_session_id", "left").agg(
+        total(F.when(astray, F.col("pageviews"))).alias("pageviews"),
+        total(F.when(astray, F.col("orders"))).alias("orders"),
+        total(F.when(~astray, F.col("refund_count"))).alias("refunds_kept"),
     )
-    refunds = refunds_per_item(shop.order_item_refunds).join(owners, "order_item_id", "left_anti")
-    refunds = refunds.agg(total("refund_count").alias("left_out"))
-    kinds = {"pageviews": views, "orders": orders, "refunds": refunds}
-    first, *others = [df.select(F.lit(kind).alias("kind"), "left_out") for kind, df in kinds.items()]
-    return first.unionByName(others[0]).unionByName(others[1])
+    # Refunds also go astray when their item or its order is missing, so they are those not kept.
+    refunds = distinct_refunds(shop.order_item_refunds).agg(F.count(F.lit(1)).alias("refunds"))
+    kinds = {"pageviews": F.col("pageviews"), "orders": F.col("orders"), "refunds": F.col("refunds") - F.col("refunds_kept")}
+    rows = F.array(*[F.struct(F.lit(kind).alias("kind"), n.alias("left_out")) for kind, n in kinds.items()])
+    return sums.crossJoin(refunds).select(F.inline(rows))  # one row each
 
 
 def build_session_mart(shop: ShopTables, target: str) -> SessionMart:
     """Write the mart and the counts of left-out rows under `target`, replacing earlier ones.
 
-    Both are written whole, so a rerun after a stop leaves the same tables.
+    Both are written whole, so a rerun after a stop leaves the same tables. Page views and orders
+    are summed per session once, into a table below the session's shared folder that both read.
     """
-    publish_tables({MART: session_rows(shop), LEFT_OUT: left_out_rows(shop)}, target, drop=())
-    read = lambda name: shop.website_sessions.sparkSession.read.parquet(f"{target.rstrip('/')}/{name}")
+    spark = shop.website_sessions.sparkSession
+    folder, summed = new_work_folder(spark, "session-activity"), session_activity(shop)
+    summed.write.parquet(folder)
+    activity = spark.read.schema(summed.schema).parquet(folder)
+    publish_tables({MART: session_rows(shop, activity), LEFT_OUT: left_out_rows(shop, activity)}, target, drop=())
+    read = lambda name: spark.read.parquet(f"{target.rstrip('/')}/{name}")
     return SessionMart(read(MART), read(LEFT_OUT))
 
 
