@@ -16,6 +16,8 @@ import numpy as np
 BLOCK = 64
 # Steps between rescalings; token weights up to 1e18 either way stay in range.
 _RESCALE = 8
+# The same where two such products meet.
+_RESCALE_BOTH = 4
 
 
 @dataclass
@@ -61,19 +63,21 @@ def sum_chains(
     place[order] = np.arange(len(order))
     running = [int(np.searchsorted(-size, -t, side="left")) for t in range(BLOCK + 1)]
 
-    product = np.broadcast_to(np.eye(states), (len(order), states, states)).copy()
-    scale = np.zeros(len(order))
-    for t in range(BLOCK):
+    # One row per state, so that each array step runs along many blocks at once.
+    by_state = np.ascontiguousarray(weights.T)
+    emitted, product, scale = [], np.empty((states, states, len(order))), np.zeros(len(order))
+    product[:] = np.eye(states)[:, :, None]
+    for t in range(int(size.max(initial=0))):
         m = running[t]
-        if not m:
-            break
-        moved = (product[:m].reshape(-1, states) @ step).reshape(m, states, states)
-        moved *= weights[begin[:m] + t][:, None, :]
-        product[:m] = moved
+        weight = np.take(by_state, begin[:m] + t, axis=1)
+        if posteriors:
+            emitted.append(weight)
+        np.multiply(np.matmul(step.T, product[:, :, :m]), weight, out=product[:, :, :m])
         if t % _RESCALE == _RESCALE - 1 or t == BLOCK - 1:
-            top = product[:m].max(axis=(1, 2))
-            product[:m] /= top[:, None, None]
+            top = product[:, :, :m].max(axis=(0, 1))
+            product[:, :, :m] /= top
             scale[:m] += np.log(top)
+    product = np.ascontiguousarray(product.transpose(2, 0, 1))
 
     longest = np.argsort(-blocks_of, kind="stable")
     chained = [int(np.searchsorted(-blocks_of[longest], -j, side="left")) for j in range(int(blocks_of.max(initial=0)))]
@@ -106,22 +110,33 @@ def sum_chains(
     first = (first * (counted / first.sum(axis=1))[:, None]).sum(axis=0)
 
     # Inside the blocks: forwards from what enters, then backwards from what leaves.
-    forward = np.empty((BLOCK + 1, len(order), states))
-    forward[0] = entering
-    for t in range(BLOCK):
-        m = running[t]
-        now = (forward[t, :m] @ step) * weights[begin[:m] + t]
-        forward[t + 1, :m] = now / now.sum(axis=1)[:, None]
+    forward, shrunk = [np.ascontiguousarray(entering.T)], []
+    for t, weight in enumerate(emitted):
+        now = np.matmul(step.T, forward[t][:, : running[t]])
+        now *= weight
+        shrunk.append(now.sum(axis=0) if t % _RESCALE_BOTH == 0 else None)
+        if shrunk[t] is not None:
+            now /= shrunk[t]
+        forward.append(now)
     by_block = counted[owner[order]]
-    tags, moves = np.empty((len(weights), states)), np.zeros((states, states))
-    for t in range(BLOCK - 1, -1, -1):
+    leaving = np.ascontiguousarray(leaving.T)
+    tags, moves = np.empty_like(by_state), np.zeros((states, states))
+    for t in range(len(emitted) - 1, -1, -1):
         m = running[t]
-        seen = leaving[:m]
-        both = forward[t + 1, :m] * seen
-        tags[begin[:m] + t] = both / both.sum(axis=1)[:, None]
-        pulled = weights[begin[:m] + t] * seen
-        back = pulled @ step.T
-        norm = (forward[t, :m] * back).sum(axis=1)
-        moves += step * (forward[t, :m].T @ (pulled * (by_block[:m] / norm)[:, None]))
-        leaving[:m] = back / back.max(axis=1)[:, None]
-    return ChainSums(log_total, tags, moves, first)
+        seen = leaving[:, :m]
+        both = forward.pop()
+        both *= seen
+        norm = both.sum(axis=0)
+        both /= norm
+        tags[:, begin[:m] + t] = both
+        if shrunk[t] is not None:
+            norm *= shrunk[t]
+        pulled = emitted.pop()
+        pulled *= seen
+        back = np.matmul(step, pulled)
+        pulled *= by_block[:m] / norm
+        moves += step * (forward[t][:, :m] @ pulled.T)
+        if t % _RESCALE_BOTH == 0:
+            back /= back.max(axis=0)
+        leaving[:, :m] = back
+    return ChainSums(log_total, tags.T, moves, first)

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.chains import sum_chains
-from storelens.llm.storage import stored
+from storelens.llm.chains import ChainSums, sum_chains
+from storelens.llm.storage import LARGE_ROWS, stored
 from storelens.llm.words import CodedWords, pieces, split_words
 
 STATES = 4
@@ -33,6 +33,8 @@ SMOOTHING = 100.0
 # The end of a text counts as a word. No split word holds a space.
 END = " "
 _PART_BYTES = 6 << 20
+# Tokens whose state sums are worked out at once; a longer text is not cut.
+_TOKENS_AT_ONCE = 1 << 18
 
 # One row per part: texts (ids, train, lengths and word codes) and distinct words (their texts,
 # endings and counts in the training texts).
@@ -96,6 +98,14 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]
             yield {n: batch.column(n)[i].values.to_numpy(zero_copy_only=False) for n in batch.schema.names}
 
 
+def _in_word_order(counts: pa.Table) -> pa.Table:
+    """The corpus counts of one part's words (part, at, ending, total) as one row of arrays."""
+    counts = counts.sort_by("at").combine_chunks()
+    arrays = [counts[name].combine_chunks() for name in ("ending", "total")]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), x) for x in arrays]
+    return pa.table([counts["part"].slice(0, 1), *lists], ["part", "endings", "totals"])
+
+
 @dataclass
 class HiddenMarkovModel:
     """start: state before the first word; step: state to state; prefer: factor by ending and state."""
@@ -135,9 +145,24 @@ class ExpectedCounts:
         return HiddenMarkovModel(start / start.sum(), step / step.sum(axis=1)[:, None], prefer)
 
 
+def _slices(endings: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Endings and lengths of consecutive texts, about _TOKENS_AT_ONCE tokens or one text at a time."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    first = begin = 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, begin + _TOKENS_AT_ONCE, side="right")))
+        yield endings[begin : ends[last - 1]], lengths[first:last]
+        first, begin = last, ends[last - 1]
+
+
+def _sum_states(model: HiddenMarkovModel, endings: np.ndarray, lengths: np.ndarray, posteriors: bool = False) -> ChainSums:
+    weights = np.take(np.ascontiguousarray(model.prefer.T), endings, axis=1).T
+    return sum_chains(weights, lengths, model.start, model.step, posteriors)
+
+
 def _expect(model: HiddenMarkovModel, endings: np.ndarray, lengths: np.ndarray) -> ExpectedCounts:
     """One pass of Baum-Welch over coded texts."""
-    found = sum_chains(model.prefer[endings], lengths, model.start, model.step, posteriors=True)
+    found = _sum_states(model, endings, lengths, posteriors=True)
     by_ending = [np.bincount(endings, found.tags[:, k], ENDINGS) for k in range(len(model.start))]
     return ExpectedCounts(found.log_total.sum(), found.first, found.moves, np.stack(by_ending, axis=1))
 
@@ -156,8 +181,7 @@ def _expect_all(parts: DataFrame, model: HiddenMarkovModel) -> ExpectedCounts:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((ENDINGS + states + 2, states))
         for part in _parts(batches):
-            endings, lengths = _training_texts(part)
-            if len(lengths):
+            for endings, lengths in _slices(*_training_texts(part)):
                 got = _expect(model, endings, lengths)
                 total += np.concatenate([got.endings, got.step, [got.start, np.full(states, got.log_total)]])
         used = np.flatnonzero(total.any(axis=1))
@@ -207,7 +231,7 @@ def score_texts(
     rows = docs.select(
         F.col(doc_id).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text")
     )
-    parts = stored(rows.mapInArrow(_encode, _PART_DDL), "coded-texts")
+    parts = stored(rows.mapInArrow(_encode, _PART_DDL), "coded-texts", LARGE_ROWS)
 
     # The corpus counts of every distinct word, brought back to the parts that use it.
     # A word's ending is sent along only once, from the first part that has it, to add up each ending.
@@ -218,18 +242,19 @@ def score_texts(
         .select("part", "at", F.col("w.words").alias("word"), F.col("w.endings").alias("ending"), F.col("w.counts").alias("n"))
         .select("part", "at", once.alias("ending"), F.sum("n").over(word).alias("total"))
         .groupBy("part")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "ending", "total"))).alias("found")),
+        .applyInArrow(_in_word_order, "part long, endings array<int>, totals array<long>"),
         "word-counts",
+        LARGE_ROWS,
     )
     known = (
-        counted.select(F.explode("found").alias("w")).where("w.ending >= 0 and w.total > 0")
-        .groupBy("w.ending").agg(F.count(F.lit(1)).alias("types"), F.sum("w.total").alias("tokens")).collect()
+        counted.select(F.explode(F.arrays_zip("endings", "totals")).alias("w")).where("w.endings >= 0 and w.totals > 0")
+        .groupBy("w.endings").agg(F.count(F.lit(1)).alias("types"), F.sum("w.totals").alias("tokens")).collect()
     )
     tokens, types = sum(r["tokens"] for r in known), sum(r["types"] for r in known)
     all_mass = tokens + 0.5 * (types + 1)
     mass = np.zeros(ENDINGS)
     for r in known:
-        mass[r["ending"]] = (r["tokens"] + 0.5 * r["types"] + 0.5) / all_mass
+        mass[r["endings"]] = (r["tokens"] + 0.5 * r["types"] + 0.5) / all_mass
 
     model = _train(parts, mass, tokens, states, seed, settled)
 
@@ -238,7 +263,7 @@ def score_texts(
             lengths, codes, count = part["lengths"], part["codes"], part["totals"]
             starts = np.cumsum(lengths) - lengths
             base = np.add.reduceat(np.log10((count + 0.5) / all_mass)[codes], starts)
-            more = sum_chains(model.prefer[part["endings"][codes]], lengths, model.start, model.step).log_total
+            more = np.concatenate([_sum_states(model, *texts).log_total for texts in _slices(part["endings"][codes], lengths)])
             columns = [
                 pa.array(part["ids"]).cast(pa.int64()), part["train"].astype(bool), lengths.astype(np.int64),
                 np.add.reduceat((count > 0).astype(np.int64)[codes], starts), np.full(len(lengths), tokens, np.int64),
@@ -248,7 +273,7 @@ def score_texts(
 
     return (
         parts.select("part", "ids", "train", "lengths", "codes", "endings")
-        .join(counted.select("part", F.col("found.total").alias("totals")), "part")
+        .join(counted.select("part", "totals"), "part")
         .drop("part")
         .mapInArrow(score, ", ".join(map(" ".join, _SCORES.items())))
     )

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from storelens.session import new_work_folder
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` to a new folder below the shared one and read it back.
+# Parquet gathers at least 100 rows, and readers decode a whole row group at once. Rows of several
+# megabytes are therefore counted one by one, into row groups of about 16 MB.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
+
+def stored(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write `df` to a new folder below the shared one and read it back; `options` are the writer's.
 
     Later steps then read files instead of repeating the work, and a lost executor loses none of
     it. The files stay until the owner of the shared folder clears it.
     """
     folder = new_work_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.options(**(options or {})).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

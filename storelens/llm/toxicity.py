@@ -210,7 +210,8 @@ def _tag_piece(texts: pa.StringArray, field: ToxicField) -> pa.Array:
         ends = np.cumsum(coded.lengths[blamed])
         for doc, end, size in zip(blamed.tolist(), ends.tolist(), coded.lengths[blamed].tolist()):
             own = tags[end - size : end]
-            toxic = set(np.flatnonzero(own >= min(0.5, own.max())).tolist())
+            # Equally likely words are blamed alike, whatever the rounding.
+            toxic = set(np.flatnonzero(own >= min(0.5, own.max()) * (1 - 1e-9)).tolist())
             words = _WORD.finditer(texts[doc].as_py())
             spans[doc] = [{"start": m.start(), "end": m.end()} for n, m in enumerate(words) if n in toxic]
     return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, pa.list_(_SPAN))], fields=list(_FOUND))

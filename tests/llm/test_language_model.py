@@ -4,10 +4,12 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from storelens.llm.chains import BLOCK, sum_chains
 from storelens.llm.language_model import score_texts
+from storelens.llm.storage import LARGE_ROWS, stored
 
 
 def test_chain_sums_are_those_of_all_paths():
@@ -84,3 +86,12 @@ def test_scores_do_not_depend_on_how_texts_are_stored(spark):
         docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), "doc_id long, train boolean, text string")
         scores.append([r["score"] for r in score_texts(docs, "train").orderBy("id").collect()])
     assert np.allclose(*scores, rtol=1e-6)
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    """A reader decodes a whole row group, so its size bounds the memory however many texts there are."""
+    rows = spark.range(60, numPartitions=1).select(F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.xxhash64(i, "id")).alias("codes"))
+    again = stored(rows, "large-rows", LARGE_ROWS)
+    assert again.count() == 60
+    files = [pq.ParquetFile(name.removeprefix("file:").replace("///", "/")).metadata for name in again.inputFiles()]
+    assert max(f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)) < 32 << 20
