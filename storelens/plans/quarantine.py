@@ -23,6 +23,8 @@ PARENTS: dict[str, tuple[str, str] | None] = {
     "order_item_refunds": ("order_items", "order_item_id"),
 }
 
+ROWS_PER_TASK = 250_000
+
 
 def checked_rows(rows: DataFrame, parents: DataFrame | None, link: str | None) -> DataFrame:
     """All rows with their `status`. `parents` has the published parent ids as `parent_id`.
@@ -30,13 +32,15 @@ def checked_rows(rows: DataFrame, parents: DataFrame | None, link: str | None) -
     Of rows with the same id the first by all their values is kept, so reruns keep the same one.
     """
     key, *others = rows.columns
+    lost = F.lit(False)
+    # Rows are sorted whole to find the first ones and again to be written, so no task gets many of them.
+    partitions = rows.count() // ROWS_PER_TASK + 1
+    if parents is not None:
+        rows = rows.join(parents, rows[link] == parents["parent_id"], "left")
+        lost = F.col("parent_id").isNull()
     kept = F.row_number().over(Window.partitionBy(key).orderBy(*others)) == 1
-    checked = rows.withColumn("status", F.when(kept, "published").otherwise("repeated"))
-    if parents is None:
-        return checked
-    checked = checked.join(parents, checked[link] == parents["parent_id"], "left")
-    lost = (F.col("status") == "published") & F.col("parent_id").isNull()
-    return checked.withColumn("status", F.when(lost, "orphaned").otherwise(F.col("status"))).drop("parent_id")
+    status = F.when(~kept, "repeated").when(lost, "orphaned").otherwise("published")
+    return rows.repartition(partitions, key).withColumn("status", status).select(key, *others, "status")
 
 
 def published_rows(spark: SparkSession, target: str, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from storelens.plans import quarantine
 from storelens.plans.quarantine import PARENTS, publish_sound_rows, published_rows
 from storelens.sources.tables import read_shop_tables
 
@@ -21,3 +22,14 @@ def test_nothing_is_lost_and_links_hold(spark, data_dir, tmp_path):
         if parent:
             above = published_rows(spark, target, parent[0])
             assert clean.join(above, clean[parent[1]] == above[above.columns[0]], "left_anti").count() == 0
+
+
+def test_no_task_sorts_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(quarantine, "ROWS_PER_TASK", 100)
+    sessions = spark.range(1000).selectExpr("id AS website_session_id", "id AS user_id")
+    views = spark.range(5000).selectExpr("id AS website_pageview_id", "id % 1100 AS website_session_id")
+    parents = sessions.selectExpr("website_session_id AS parent_id")
+    assert quarantine.checked_rows(sessions, None, None).rdd.getNumPartitions() == 11
+    checked = quarantine.checked_rows(views, parents, "website_session_id")
+    assert checked.rdd.getNumPartitions() == 51
+    assert checked.where("status = 'orphaned'").count() == views.where("website_session_id >= 1000").count()
