@@ -20,12 +20,14 @@ QUIET = "30 minutes"
 def visit_states(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Per visit: its first checkout view, its last view and whether it ordered.
 
-    Maxima and minima don't change with repeated rows. The row without a visit has the last view of all.
+    Maxima and minima don't change with repeated rows. The URL in the maximum makes Spark sort the rows it
+    sums, so page views are first spread evenly: by visit and hour, as one visit can have a large share of them.
     """
     view = F.struct("created_at", "website_pageview_id", "pageview_url")
     at_checkout = F.col("pageview_url").isin(list(FUNNEL_STEPS["checkout"]))
-    views = pageviews.where("website_session_id IS NOT NULL").select(
-        F.explode(F.array("website_session_id", F.lit(None))).alias("website_session_id"),
+    spread = pageviews.where("website_session_id IS NOT NULL").repartition("website_session_id", F.date_trunc("hour", "created_at"))
+    views = spread.select(
+        "website_session_id",
         F.when(at_checkout, F.col("created_at")).alias("checkout_at"), view.alias("view"), F.lit(False).alias("ordered"),
     )
     bought = orders.where("website_session_id IS NOT NULL").select("website_session_id", F.lit(True).alias("ordered"))
@@ -46,7 +48,7 @@ def read_abandoned_checkouts(spark: SparkSession, work: str, quiet: str = QUIET)
     newest = visits.groupBy("website_session_id").agg(
         F.max_by(F.struct("checkout_at", "last_view", "ordered"), "batch").alias("visit")
     ).select("website_session_id", "visit.*")
-    last_of_all = visits.where("website_session_id IS NULL").agg(F.max("last_view.created_at").alias("now"))
+    last_of_all = visits.agg(F.max("last_view.created_at").alias("now"))
     waiting = newest.where("website_session_id IS NOT NULL AND checkout_at IS NOT NULL AND NOT ordered")
     quiet_since = F.col("now") - F.expr(f"INTERVAL {quiet}")
     return waiting.crossJoin(F.broadcast(last_of_all)).where(F.col("last_view.created_at") <= quiet_since).select(

@@ -17,6 +17,7 @@ from storelens.streaming import pageviews as pv_jobs
 from storelens.streaming import scorecard as sc_jobs
 from storelens.plans import reports
 from storelens.streaming import common
+from storelens.streaming.checkouts import visit_states
 from storelens.streaming.common import read_stream
 
 
@@ -177,3 +178,13 @@ def test_chosen_state_store_is_kept(spark):
     finally:
         if earlier:
             spark.conf.set(common.STATE_PROVIDER_CONF, earlier)
+
+
+def test_visits_are_summed_from_evenly_spread_views(spark):
+    views = spark.range(100).selectExpr(
+        "id AS website_pageview_id", "TIMESTAMP_NTZ '2014-01-01 00:00:00' AS created_at", "id % 7 AS website_session_id", "'/cart' AS pageview_url"
+    )
+    states = visit_states(views, spark.range(3).selectExpr("id AS website_session_id"))
+    assert sorted(row["website_session_id"] for row in states.collect()) == list(range(7))
+    before_the_sort = states._jdf.queryExecution().toString().split("SortAggregate")[-1]
+    assert "REPARTITION_BY_COL" in before_the_sort
