@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.periods import month_of
-from storelens.plans.session_mart import session_rows
+from storelens.plans.session_mart import session_rows, spread_by_session
 from storelens.sources.tables import ShopTables
 
 
@@ -44,7 +44,7 @@ def refresh_monthly_mart(shop: ShopTables, new: ShopTables, path: str) -> list:
     months = sorted(row["month"] for row in touched_months(shop, new).collect())
     if months:
         sessions = shop.website_sessions.where(month_of("created_at").isin(months))
-        ids = sessions.select("website_session_id")
+        ids = spread_by_session(sessions.select("website_session_id"))
         own = lambda rows: rows.join(ids, "website_session_id", "left_semi")
         affected = replace(
             shop, website_sessions=sessions, website_pageviews=own(shop.website_pageviews), store_orders=own(shop.store_orders)

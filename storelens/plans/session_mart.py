@@ -30,9 +30,17 @@ class SessionMart:
     left_out: DataFrame
 
 
+def spread_by_session(rows: DataFrame) -> DataFrame:
+    """The rows in a fixed number of partitions, which Spark doesn't merge into few large ones.
+
+    Steps by session that follow, which sort their rows, keep these partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "website_session_id")
+
+
 def _views(pageviews: DataFrame) -> DataFrame:
     first = F.min(F.struct("created_at", "website_pageview_id", "pageview_url"))
-    return pageviews.groupBy("website_session_id").agg(
+    return spread_by_session(pageviews).groupBy("website_session_id").agg(
         F.count_distinct("website_pageview_id").alias("pageviews"), first.alias("first_view")
     )
 

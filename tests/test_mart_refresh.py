@@ -8,7 +8,7 @@ from dataclasses import fields
 from pyspark.sql import functions as F
 
 from storelens.plans.mart_refresh import publish_monthly_mart, refresh_monthly_mart
-from storelens.plans.session_mart import session_rows
+from storelens.plans.session_mart import session_activity, session_rows
 from storelens.sources.tables import ShopTables, read_shop_tables
 
 
@@ -56,3 +56,10 @@ def test_an_empty_load_touches_nothing(spark, data_dir, tmp_path):
     before = files(path)
     assert refresh_monthly_mart(shop, rows_where(shop, F.lit(False)), path) == []
     assert files(path) == before
+
+
+def test_sessions_are_summed_in_a_fixed_number_of_partitions(spark, data_dir):
+    """Merged partitions would be sorted in few tasks, whose memory grows with the tables."""
+    shop = read_shop_tables(spark, os.path.join(data_dir, "sf0.001"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert session_activity(shop).rdd.getNumPartitions() == partitions
