@@ -216,20 +216,31 @@ def _scanner(group: list[tuple[str, str]], window: int):
     return F.arrow_udf(scan, LEAK_TYPE).asNondeterministic()
 
 
-def _cutter(group: list[tuple[str, str]], window: int):
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _cleaner(group: list[tuple[str, str]], window: int, most_covered: float):
+    """Whether a text is kept, and the text without leaks if it had any.
+
+    One function searches and cuts, so a task needs one Python process and one automaton.
+    """
+
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = LeakFinder(group, window)
         for texts in batches:
-            clean = texts.to_pylist()
-            left = [i for i, t in enumerate(clean) if t]
+            found = finder.find(texts)
+            hit = found.field("n_hit").to_numpy()
+            kept = hit <= most_covered * found.field("n_words").to_numpy()
+            left = np.flatnonzero(kept & (hit > 0)).tolist()
+            spans = [found[i]["spans"].as_py() for i in left]
+            cut = {i: texts[i].as_py() for i in left}
             while left:
-                spans = finder.find(pa.array([clean[i] for i in left], pa.string())).field("spans").to_pylist()
-                left = [i for i, s in zip(left, spans) if s]
-                for i, s in zip(left, filter(None, spans)):
-                    clean[i] = _without_spans(clean[i], s)
-            yield pa.array(clean, pa.string())
+                for i, s in zip(left, spans):
+                    cut[i] = _without_spans(cut[i], s)
+                again = finder.find(pa.array([cut[i] for i in left], pa.string())).field("spans").to_pylist()
+                left, spans = [i for i, s in zip(left, again) if s], [s for s in again if s]
+            yield pa.StructArray.from_arrays(
+                [pa.array(kept), pa.array([cut.get(i) for i in range(len(texts))], pa.string())], ["kept", "text"]
+            )
 
-    return F.arrow_udf(cut, "string").asNondeterministic()
+    return F.arrow_udf(clean, "struct<kept:boolean,text:string>").asNondeterministic()
 
 
 def _span_cutter():
@@ -261,16 +272,15 @@ def remove_leaks(
     """
     names, leaks = docs.columns, spare_name(docs, "_leaks")
     search = lambda texts: find_leaks(texts, items, text, item_id, item_text, window, column=leaks)
-    hit = F.col(f"{leaks}.n_hit")
-    kept = search(docs).where(hit <= most_covered * F.col(f"{leaks}.n_words"))
     groups = _item_groups(items, item_id, item_text)
     first = next(groups, [])
     if next(groups, None) is None:
-        cut = _cutter(first, window)(F.when(hit > 0, F.col(text)))
-        return kept.withColumn(text, F.coalesce(cut, F.col(text))).select(*names)
+        cleaned = docs.withColumn(leaks, _cleaner(first, window, most_covered)(text)).where(f"{leaks}.kept")
+        return cleaned.withColumn(text, F.coalesce(f"{leaks}.text", text)).select(*names)
 
     # No task holds all items, so all texts with leaks are cut once and then searched again.
-    kept = stored(kept, "searched")
+    hit = F.col(f"{leaks}.n_hit")
+    kept = stored(search(docs).where(hit <= most_covered * F.col(f"{leaks}.n_words")), "searched")
     clean, leaky = [kept.where(hit == 0)], kept.where(hit > 0)
     while not leaky.isEmpty():
         cut = _span_cutter()(F.col(text), F.col(f"{leaks}.spans"))

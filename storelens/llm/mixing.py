@@ -13,16 +13,18 @@ import heapq
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import spare_name, stored
+from storelens.llm.storage import small_table, spare_name, stored
 
 # The seeded order of a pattern is cut into slices by the first bits of a 64-bit hash; only one
 # slice is then sorted to find the exact place where the pattern's extra words run out.
 SLICE_BITS = 12
 # Size classes per power of two from which single documents are picked to close the last gap.
 FILL_CLASSES = 8
+_PATTERN = pa.list_(pa.struct([("no", pa.bool_()), ("s", pa.string())]))
 
 
 def share_out(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -152,9 +154,15 @@ def mix_sources(
 
     # How often each pattern is taken whole, and how many words of it once more.
     spark = docs.sparkSession
-    plan_type = "pattern array<struct<no:boolean,s:string>>, whole int, rest long"
-    plan = [([(s is None, s) for s in p], *(divmod(routed[p], n) if n else (0, 0))) for p, n in totals.items()]
-    rests = F.broadcast(spark.createDataFrame(plan, plan_type))
+    listed = lambda p: [{"no": s is None, "s": s} for s in p]
+    plan = {p: divmod(routed[p], n) if n else (0, 0) for p, n in totals.items()}
+    rests = F.broadcast(
+        small_table(
+            spark,
+            [{"pattern": listed(p), "rest": rest} for p, (_, rest) in plan.items()],
+            pa.schema([("pattern", _PATTERN), ("rest", pa.int64())]),
+        )
+    )
     in_order = Window.partitionBy("pattern").orderBy("slice")
     cuts = (
         slices.join(rests.where("rest > 0"), "pattern")
@@ -180,9 +188,10 @@ def mix_sources(
 
     # Single documents from behind the cut close what is left of the gap.
     marks = F.broadcast(
-        spark.createDataFrame(
-            [([(s is None, s) for s in p], max(at, -(1 << 63)), gap) for p, (at, gap) in last_taken.items()],
-            "pattern array<struct<no:boolean,s:string>>, last long, gap long",
+        small_table(
+            spark,
+            [{"pattern": listed(p), "last": max(at, -(1 << 63)), "gap": gap} for p, (at, gap) in last_taken.items()],
+            pa.schema([("pattern", _PATTERN), ("last", pa.int64()), ("gap", pa.int64())]),
         )
     )
     spare = (
@@ -201,13 +210,14 @@ def mix_sources(
         for p, found in spares.items()
     }
     choice = F.broadcast(
-        spark.createDataFrame(
+        small_table(
+            spark,
             [
                 # A pattern without a cut has nothing to take once more.
-                (p, whole, max(last_taken.get(key := tuple(s for _, s in p), (-(1 << 63), 0))[0], -(1 << 63)), extra.get(key, []))
-                for p, whole, _ in plan
+                {"pattern": listed(p), "whole": whole, "last": max(last_taken.get(p, (-(1 << 63), 0))[0], -(1 << 63)), "extra": extra.get(p, [])}
+                for p, (whole, _) in plan.items()
             ],
-            "pattern array<struct<no:boolean,s:string>>, whole int, last long, extra array<long>",
+            pa.schema([("pattern", _PATTERN), ("whole", pa.int32()), ("last", pa.int64()), ("extra", pa.list_(pa.int64()))]),
         )
     )
     mine, its = spare_name(docs, "_document"), spare_name(docs, "_choice")

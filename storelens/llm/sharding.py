@@ -7,15 +7,19 @@ writes it. Read bucket by bucket, a shard is then in uniformly random order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import spare_name, stored
+from storelens.llm.storage import small_table, spare_name, stored
 
 BUCKET_BYTES = 32 << 20
+# Shuffled rows leave a task in batches of about this size, so it holds no shuffled copy of the whole bucket.
+BATCH_BYTES = 2 << 20
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -60,18 +64,27 @@ def shuffle_into_shards(
     full = docs.groupBy("shard", F.col(bucket).alias("bucket")).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > 4 * bucket_bytes)
     parts = {(r["shard"], r["bucket"]): -(-r["bytes"] // bucket_bytes) for r in full.collect()}
     if parts:
-        spread = docs.sparkSession.createDataFrame([(*k, n) for k, n in parts.items()], f"shard int, {bucket} long, {parts_of} long")
+        spread = small_table(
+            docs.sparkSession,
+            [{"shard": shard, bucket: b, parts_of: n} for (shard, b), n in parts.items()],
+            pa.schema([("shard", pa.int32()), (bucket, pa.int64()), (parts_of, pa.int64())]),
+        )
         part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(parts_of, F.lit(1)))
         docs = docs.join(F.broadcast(spread), ["shard", bucket], "left").withColumn(
             bucket, F.col(bucket) + F.lit(buckets) * part
         ).drop(parts_of)
 
-    def shuffle(rows: pa.Table) -> pa.Table:
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
         where = [rows["shard"][0].as_py(), rows[bucket][0].as_py()]
         # Rows arrive in any order; sorting first makes the shuffle depend on the seed alone.
-        rows = rows.take(pc.sort_indices(rows, [(key, "ascending"), (text, "ascending")]))
-        rows = rows.take(fisher_yates(len(rows), np.random.default_rng([seed, *where])))
-        return rows.set_column(rows.schema.get_field_index(place), place, pa.array(np.arange(len(rows)), pa.int64()))
+        order = pc.sort_indices(rows, [(key, "ascending"), (text, "ascending")])
+        order = order.take(pa.array(fisher_yates(len(rows), np.random.default_rng([seed, *where]))))
+        at, step = rows.schema.get_field_index(place), max(1, len(rows) * BATCH_BYTES // max(1, rows.nbytes))
+        for start in range(0, len(rows), step):
+            some = rows.take(order.slice(start, step))
+            places = pa.array(np.arange(start, start + len(some)), pa.int64())
+            yield from some.set_column(at, place, places).to_batches()
 
     placed = docs.withColumn(place, F.lit(0).cast("long"))
     written = stored(placed.groupBy("shard", bucket).applyInArrow(shuffle, placed.schema), "shards")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.session import new_work_folder
@@ -24,6 +25,14 @@ def stored(df: DataFrame, label: str, options: dict[str, str] | None = None) ->
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: pa.Schema) -> DataFrame:
+    """A few rows of the driver's as a DataFrame.
+
+    They are sent in Arrow's format, which executors read without starting Python processes.
+    """
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """`name`, or a longer form of it that no column of `df` bears: for columns dropped again later."""
     taken = {c.lower() for c in df.columns}

@@ -82,3 +82,9 @@ def test_mostly_covered_documents_go(spark):
     docs = spark.createDataFrame([(1, "a b c d x y z"), (2, "a b c d w x y z"), (3, "a b c d"), (4, ""), (5, None)], "id int, text string")
     left = {r["id"]: r["text"] for r in remove_leaks(docs, items).collect()}
     assert left == {2: " w x y z", 4: "", 5: None}
+
+
+def test_a_task_searches_and_cuts_in_one_python_process(spark, capsys):
+    items = spark.createDataFrame([(1, "a b c d")], "item_id int, text string")
+    remove_leaks(spark.createDataFrame([(1, "a b c d w x y z")], "id int, text string"), items).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -57,3 +57,10 @@ def test_documents_without_words_are_not_taken_once_more(spark):
     )
     mixed, _, _ = mix_sources(docs, "sources", "size", weights={"few": 9, "many": 1})
     assert mixed.where("sources[0] = 'few'").agg(F.min("copies"), F.max("copies")).first() == (3, 3)
+
+
+def test_the_plan_of_the_mix_needs_no_python_process(spark, capsys):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.array(F.lit("a")).alias("sources"), F.lit(5).alias("size"))
+    mix_sources(docs, "sources", "size")[0].explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from storelens.llm import sharding
 from storelens.llm.sharding import fisher_yates, shard_of, shuffle_into_shards
 
 
@@ -43,5 +44,13 @@ def test_reruns_agree_and_order_is_random(spark):
     assert np.abs(counts - 2000).max() < 200
 
 
+def test_a_bucket_leaves_its_task_in_small_batches(spark, monkeypatch):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.col("id").cast("int") % 50).alias("text"))
+    places = lambda: sorted(map(tuple, shuffle_into_shards(docs, 2).collect()))
+    whole = places()
+    monkeypatch.setattr(sharding, "BATCH_BYTES", 1000)
+    assert places() == whole
+
+
 def test_empty_table(spark):
     assert shuffle_into_shards(spark.createDataFrame([], "doc_id long, text string"), 3).count() == 0
