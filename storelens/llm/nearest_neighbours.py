Nearest vectors: rule out far vectors before exact cosines

Symptom: op7_nearest_neighbours took most of its CPU time in Python, searching the cells.
Evidence: the profiler counted 1206 CPU seconds a GB over 0.02 GB, 788 of them in Python. In a profile, nearly all of that was the row-by-row product of every candidate with the query, and the listing of the rows of each leaf one leaf at a time.
Fix: a matrix product first rules out candidates that are clearly not among the best; the few that are left get the same exact cosine as before. The rows of several leaves are listed in one step.
Effect: at 0.6 GB of input CPU 209 -> 272 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4334 -> 2708 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 366 -> 212 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 270 -> 216 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -109,10 +109,17 @@ class CellIndex:
         ids, scores, length = np.empty(0, np.int64), np.empty(0), np.sqrt((vector**2).sum())
         at, step = 0, 1
         while at < len(order) and away[order[at]] <= worst * self.reach:
-            rows = np.concatenate([np.arange(self.ends[n], self.ends[n + 1]) for n in order[at : at + step]])
+            # All rows of the next leaves.
+            ends = self.ends[order[at : at + step] + 1]
+            sizes = ends - self.ends[order[at : at + step]]
+            rows = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
             at, step = at + step, 2 * step
-            near = ((self.projected[rows] - projected) ** 2).sum(axis=1) <= worst * self.reach
+            near = ((self.projected.take(rows, axis=0) - projected) ** 2).sum(axis=1) <= worst * self.reach
             rows = rows[near & (self.ids[rows] != own)]
+            if len(rows) > k:
+                # A matrix product is much faster, but rounds equal vectors apart. It only rules out rows that are clearly not among the best.
+                rough = -(self.vectors.take(rows, axis=0) @ vector) / (self.lengths[rows] * length)
+                rows = rows[~(rough > np.partition(rough, k - 1)[k - 1] + 1e-9)]
             found = (self.vectors[rows] * vector).sum(axis=1) / (self.lengths[rows] * length)
             ids, scores = np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, found])
             best = np.lexsort((ids, -scores))[:k]

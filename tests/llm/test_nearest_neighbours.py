@@ -45,3 +45,17 @@ def test_few_and_no_vectors(spark):
     df = table(spark, [(0, [1, 0]), (1, [1, 1])])
     assert [(r["query_id"], r["vec_id"]) for r in nn.nearest_neighbours(df, df).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
     assert nn.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_cell_ranks_close_and_odd_vectors_as_exact_cosines_do():
+    rows = np.random.default_rng(3).normal(size=(40, 24))
+    rows = np.concatenate([rows, 2 * rows, rows, rows + 1e-12, 1e-200 * rows[:3], 1e200 * rows[:3]])
+    ids = np.random.default_rng(4).permutation(len(rows))
+    with np.errstate(all="ignore"):
+        index = nn.CellIndex(ids, rows, rows[:, : nn.PROJECTED], math.inf)
+        for query in (0, 1, 50):
+            found = index.nearest(ids[query], rows[query], rows[query, : nn.PROJECTED], 5, 1.0)
+            lengths = np.sqrt((rows**2).sum(axis=1))
+            cosine = (rows * rows[query]).sum(axis=1) / (lengths * lengths[query])
+            best = [i for i in np.lexsort((ids, -cosine)) if i != query][:5]
+            assert found == [(cosine[i], ids[i]) for i in best]
